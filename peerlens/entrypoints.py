@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlens.plans import ingest
 from peerlens.plans.models import MODEL_LAYERS, MODEL_SORT, Models
 from peerlens.session import checkpoint_root
-from peerlens.sources.sinks import publish_view, store_table
-from peerlens.sources.tables import Inputs
+from peerlens.sources import documents as D
+from peerlens.sources.sinks import publish_view, store_table, write_parquet
+from peerlens.sources.tables import Inputs, table_path
 
 # The player the dominance models are about in the bundled data set.
 FOCAL_ID = 8400001
@@ -65,3 +67,105 @@ mart_focal_case = _model_job("mart_focal_case")
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time leaderboard without storing it: who leads, and how far behind is everyone else."""
     return models(spark, data_dir).fct_player_dominance
+
+
+# --- ingest -------------------------------------------------------------------
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """Fixed output folder of a job under the shared root; each run replaces it."""
+    return f"{checkpoint_root(spark)}/peerlens/jobs/{job}"
+
+
+def _parsed_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.parse_documents(Inputs(spark, data_dir).player_docs)
+
+
+def load_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ingest job; returns the new raw season table as written."""
+    report = ingest.run_load(Inputs(spark, data_dir).player_docs, job_dir(spark, "load_player_documents"))
+    return report.seasons
+
+
+def extract_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw profile row per accepted document row."""
+    return D.extract_profiles(D.accepted(_parsed_docs(spark, data_dir)))
+
+
+def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected document rows with a reason, written to the quarantine folder."""
+    path = f"{job_dir(spark, 'quarantine_bad_documents')}/quarantine"
+    return write_parquet(D.rejected(_parsed_docs(spark, data_dir)), path)
+
+
+def document_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines yielded per accepted document, as written by the load job's audit."""
+    report = ingest.run_load(Inputs(spark, data_dir).player_docs, job_dir(spark, "document_load_audit"))
+    return report.audit
+
+
+def latest_document_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's most recent accepted fetch."""
+    return ingest.latest_documents(_parsed_docs(spark, data_dir))
+
+
+def upsert_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed documents into the raw tables; returns the merged season table."""
+    inputs = Inputs(spark, data_dir)
+    _, seasons_df = ingest.run_upsert(inputs.player_docs, inputs.raw_players, inputs.raw_season_stats,
+                                      job_dir(spark, "upsert_player_documents"))
+    return seasons_df
+
+
+def document_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season lines added, removed or changed by each new fetch of a player."""
+    return ingest.change_log(_parsed_docs(spark, data_dir))
+
+
+def daily_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: documents arrived, accepted, rejected, players and season lines."""
+    return ingest.daily_summary(_parsed_docs(spark, data_dir))
+
+
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the three growing raw tables."""
+    inputs = Inputs(spark, data_dir)
+    return ingest.null_profile({
+        "player_docs": inputs.player_docs,
+        "raw_players": inputs.raw_players,
+        "raw_season_stats": inputs.raw_season_stats,
+    })
+
+
+def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three typed lookups as tables and report rows loaded."""
+    sources = {name: (table_path(data_dir, name), "parquet") for name in ingest.LOOKUP_SCHEMAS}
+    return ingest.run_load_lookups(spark, sources, job_dir(spark, "load_lookup_tables"))
+
+
+def _local_path(uri: str) -> str:
+    return uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+def database_replace_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw tables in a relational database (embedded Derby for local runs).
+
+    Embedded Derby lives inside this JVM, so it only suits local runs; on a
+    cluster call ``ingest.run_database_replace`` with the real database URL.
+    """
+    base = _local_path(job_dir(spark, "database_replace_raw_tables"))
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{base}-derby.log")
+    url = f"jdbc:derby:{base}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return ingest.run_database_replace(Inputs(spark, data_dir).player_docs, url, props, schema="raw")
+
+
+def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed documents, then rebuild and store the all-time leaderboard from the merged tables."""
+    inputs = Inputs(spark, data_dir)
+    root = job_dir(spark, "refresh_after_upsert")
+    players, seasons_df = ingest.run_upsert(inputs.player_docs, inputs.raw_players, inputs.raw_season_stats, root)
+    merged = Inputs(spark, data_dir, overrides={"raw_players": players, "raw_season_stats": seasons_df})
+    m = Models(merged, FOCAL_ID)
+    return store_table(m.fct_player_dominance, "analytics", "refreshed_player_dominance",
+                       f"{root}/warehouse", ("all_time_points_rank",))
