@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlens.plans import analytics as A
+from peerlens.plans import careers as careers_plan
 from peerlens.plans import ingest
+from peerlens.plans import quality as Q
+from peerlens.plans import seasons as seasons_plan
+from peerlens.plans.build import run_build
 from peerlens.plans.models import MODEL_LAYERS, MODEL_SORT, Models
 from peerlens.session import checkpoint_root
 from peerlens.sources import documents as D
@@ -169,3 +174,162 @@ def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(merged, FOCAL_ID)
     return store_table(m.fct_player_dominance, "analytics", "refreshed_player_dominance",
                        f"{root}/warehouse", ("all_time_points_rank",))
+
+
+# --- analytics ----------------------------------------------------------------
+
+# The comparison list the registered cohort leaderboard is drawn for.
+COHORT_ID = 1
+
+
+def season_benchmark_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched lines joined to benchmark lines on player and season, k x k fan-out kept."""
+    m = models(spark, data_dir)
+    return seasons_plan.benchmark_fanout(m.int_player_season_enriched, m.int_player_peer_benchmarks)
+
+
+def focal_case_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row dominance case for every player at once."""
+    m = models(spark, data_dir)
+    return careers_plan.focal_case_for_all(m.int_player_career_totals, m.int_player_peer_benchmarks)
+
+
+def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three scorers of every season, ties included."""
+    return A.season_top_scorers(models(spark, data_dir).int_player_peer_benchmarks)
+
+
+def season_leader_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per season: its field and its scoring leaders."""
+    return A.season_leader_summary(models(spark, data_dir).int_player_peer_benchmarks)
+
+
+def milestone_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive 100-point seasons per player."""
+    return A.milestone_streaks(models(spark, data_dir).stg_player_season_stats)
+
+
+def team_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring totals of every team in every season."""
+    return A.team_season_totals(models(spark, data_dir).stg_player_season_stats)
+
+
+def country_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career output by birth country."""
+    return A.country_career_summary(models(spark, data_dir).fct_player_career)
+
+
+def position_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time points ranking within each position label."""
+    return A.position_leaderboard(models(spark, data_dir).int_player_career_totals)
+
+
+def decade_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time ranking among players who started in the same decade."""
+    return A.decade_leaderboard(models(spark, data_dir).int_player_career_totals)
+
+
+def biggest_yoy_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest season-over-season rises in points, ties included."""
+    return A.biggest_yoy_jumps(models(spark, data_dir).stg_player_season_stats)
+
+
+def age_scoring_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring rate by age at season end."""
+    m = models(spark, data_dir)
+    return A.age_scoring_curve(m.stg_player_season_stats, m.stg_players)
+
+
+def season_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's points in standard deviations above its season's mean."""
+    return A.season_z_scores(models(spark, data_dir).stg_player_season_stats)
+
+
+def career_best_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's best season line with its season rank."""
+    return A.career_best_seasons(models(spark, data_dir).int_player_peer_benchmarks)
+
+
+def trophy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award winners ranked by total counted trophies."""
+    return A.trophy_leaderboard(models(spark, data_dir).int_player_award_counts)
+
+
+def focal_championship_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal player's lines in seasons won with the focal player on the roster."""
+    m = models(spark, data_dir)
+    return A.focal_championship_seasons(m.int_player_peer_benchmarks, m.inputs.cup_champions, FOCAL_ID)
+
+
+def cohort_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time leaderboard of one comparison list."""
+    m = models(spark, data_dir)
+    return A.cohort_leaderboard(m.inputs.cohort_members, m.stg_player_season_stats, m.dim_players,
+                                m.dim_teams, m.stg_award_winners, COHORT_ID)
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 57 column checks over every model, with violation counts."""
+    return Q.data_quality_report(models(spark, data_dir))
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, store, publish and check all fifteen models; report each model's status."""
+    return run_build(models(spark, data_dir), f"{job_dir(spark, 'build_models')}/warehouse")
+
+
+def season_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-seasons with more than one staged line."""
+    return Q.season_grain_duplicates(models(spark, data_dir).stg_player_season_stats)
+
+
+def orphan_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players with season lines but no profile."""
+    m = models(spark, data_dir)
+    return Q.orphan_season_rows(m.stg_player_season_stats, m.stg_players)
+
+
+def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team names on season lines missing from the team lookup."""
+    m = models(spark, data_dir)
+    return Q.unmatched_team_names(m.stg_player_season_stats, m.stg_teams)
+
+
+def unmatched_award_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award winner names matching no career name."""
+    m = models(spark, data_dir)
+    return Q.unmatched_award_winners(m.int_player_award_counts, m.int_player_career_totals)
+
+
+def points_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines whose points differ from goals plus assists."""
+    return Q.points_consistency_check(models(spark, data_dir).stg_player_season_stats)
+
+
+def exact_duplicate_season_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw season lines loaded more than once."""
+    return Q.exact_duplicate_season_rows(Inputs(spark, data_dir).raw_season_stats)
+
+
+def player_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career names carried by more than one player id."""
+    return Q.player_name_collisions(models(spark, data_dir).int_player_career_totals)
+
+
+def award_leader_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring-title awards checked against each season's computed leader."""
+    m = models(spark, data_dir)
+    return Q.award_leader_consistency(m.stg_award_winners, m.int_player_peer_benchmarks)
+
+
+def shooting_pct_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How shooting percentage arrives per season."""
+    return Q.shooting_pct_scale_check(models(spark, data_dir).stg_player_season_stats)
+
+
+def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player ids on several staged profile rows, and the columns that disagree."""
+    return Q.profile_conflicts(models(spark, data_dir).stg_players)

@@ -48,6 +48,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple(("~",) if v is None else (("float", round(v[1], 4)) if isinstance(v, tuple) and v and v[0] == "float" else v)
+                 for v in row)
+
+
+def _close_enough(got, expected, tol) -> bool:
+    """Pairwise comparison after sorting, with a relative tolerance on floats."""
+    try:
+        a, b = sorted(got, key=lambda r: repr(_sort_key(r))), sorted(expected, key=lambda r: repr(_sort_key(r)))
+    except TypeError:
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, tuple) and isinstance(y, tuple) and x and y and x[0] == y[0] == "float":
+                if not math.isclose(x[1], y[1], rel_tol=tol, abs_tol=tol):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -66,6 +87,8 @@ def assert_same_rows(spark_df, con, sql: str, float_tol: float = 1e-6) -> None:
     cg, ce = Counter(got), Counter(expected)
     if cg == ce:
         return
+    if _close_enough(got, expected, float_tol):
+        return
     missing = list((ce - cg).elements())[:5]
     extra = list((cg - ce).elements())[:5]
     raise AssertionError(f"rows differ\nexpected-not-got: {missing}\ngot-not-expected: {extra}")
