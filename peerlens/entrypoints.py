@@ -8,6 +8,8 @@ table; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.plans import analytics as A
@@ -21,6 +23,9 @@ from peerlens.session import checkpoint_root
 from peerlens.sources import documents as D
 from peerlens.sources.sinks import publish_view, store_table, write_parquet
 from peerlens.sources.tables import Inputs, table_path
+from peerlens.streaming import careers as SC
+from peerlens.streaming import documents as SD
+from peerlens.streaming.common import table_source
 
 # The player the dominance models are about in the bundled data set.
 FOCAL_ID = 8400001
@@ -333,3 +338,39 @@ def shooting_pct_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player ids on several staged profile rows, and the columns that disagree."""
     return Q.profile_conflicts(models(spark, data_dir).stg_players)
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Checkpoint and output folder of a streaming job, one per input folder so reruns resume."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/{key}"
+
+
+def stream_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed documents as a stream; returns the current raw season rows."""
+    root = _stream_root(spark, "stream_player_documents", data_dir)
+    query = SD.start_document_stream(spark, table_source(data_dir, "player_docs"), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return SD.current_season_lines(spark, f"{root}/out")
+
+
+def streaming_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals kept current as raw season lines stream in."""
+    root = _stream_root(spark, "streaming_career_totals", data_dir)
+    m = models(spark, data_dir)
+    query = SC.start_career_totals_stream(spark, table_source(data_dir, "raw_season_stats"), m.dim_players,
+                                          m.dim_teams, f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return SC.read_career_totals(spark, f"{root}/out")
+
+
+def streaming_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's top score and leaders, maintained as season lines stream in."""
+    root = _stream_root(spark, "streaming_season_leaders", data_dir)
+    query = SC.start_season_leaders_stream(spark, table_source(data_dir, "raw_season_stats"), f"{root}/out",
+                                           f"{root}/checkpoint")
+    query.awaitTermination()
+    return SC.current_season_leaders(spark, f"{root}/out")

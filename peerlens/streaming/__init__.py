@@ -1,0 +1 @@
+"""Incremental jobs on Structured Streaming: document ingest, career totals, season leaders."""
