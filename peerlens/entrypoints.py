@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.plans import analytics as A
 from peerlens.plans import careers as careers_plan
 from peerlens.plans import ingest
+from peerlens.plans import learning as L
+from peerlens.plans import network as N
+from peerlens.plans import population as P
 from peerlens.plans import quality as Q
 from peerlens.plans import seasons as seasons_plan
 from peerlens.plans.build import run_build
@@ -374,3 +377,47 @@ def streaming_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
                                            f"{root}/checkpoint")
     query.awaitTermination()
     return SC.current_season_leaders(spark, f"{root}/out")
+
+
+# --- population, networks, learning -------------------------------------------------
+
+
+def approx_career_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of career points."""
+    return P.approx_career_points_quantiles(models(spark, data_dir).int_player_career_totals)
+
+
+def approx_season_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line points per season."""
+    return P.approx_season_points_quantiles(models(spark, data_dir).stg_player_season_stats)
+
+
+def approx_distinct_players_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct players per team name."""
+    return P.approx_distinct_players_by_team(models(spark, data_dir).stg_player_season_stats)
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected networks of teammates."""
+    return N.teammate_components(models(spark, data_dir).stg_player_season_stats)
+
+
+def teammate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct team-seasons and distinct teammates per player."""
+    return N.teammate_counts(models(spark, data_dir).stg_player_season_stats)
+
+
+def career_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career archetypes from the shape of season-by-season scoring."""
+    return L.career_archetype_clusters(models(spark, data_dir).stg_player_season_stats)
+
+
+def next_season_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-season points forecasts for every player-season with a following season."""
+    return L.next_season_points_model(models(spark, data_dir).stg_player_season_stats)
+
+
+def position_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position group predicted from career scoring, for every labelled player."""
+    m = models(spark, data_dir)
+    return L.position_group_classifier(m.int_player_career_totals, m.stg_players)

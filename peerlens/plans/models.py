@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from peerlens.plans import careers, dimensions, seasons, staging
@@ -108,7 +109,11 @@ class Models:
 
     @cached_property
     def int_player_career_totals(self) -> DataFrame:
-        return careers.career_totals(self.int_player_season_enriched, self.milestone_points)
+        # The career hub feeds every career model, often several times per query
+        # (size checks, rank histograms, range-sort sampling); it holds one row per
+        # career, so it is kept once instead of re-aggregating all season lines.
+        totals = careers.career_totals(self.int_player_season_enriched, self.milestone_points)
+        return totals.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def int_player_award_counts(self) -> DataFrame:
