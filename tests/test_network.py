@@ -24,12 +24,34 @@ def test_components_follow_chains_and_ignore_case_variants(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1)}
 
 
-def test_counts_are_exact_below_the_load_bound(spark):
+def test_counts_are_exact(spark):
     got = {r.player_id: (r.n_team_seasons, r.n_teammates) for r in teammate_counts(_staged(spark)).collect()}
     assert got == {1: (1, 1), 2: (2, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (1, 0)}
 
 
-def test_sketch_path_agrees_on_small_rosters(spark):
-    exact = sorted(teammate_counts(_staged(spark)).collect())
-    sketched = sorted(teammate_counts(_staged(spark), exact_load=0).collect())
-    assert sketched == exact
+def _brute_force(lines):
+    """Distinct team-seasons and distinct teammates per player, by plain set unions."""
+    rosters, groups = {}, {}
+    for p, s, t in lines:
+        if s is None or t is None:
+            continue
+        rosters.setdefault((s, t), set()).add(p)
+        groups.setdefault(p, set()).add((s, t))
+    return {p: (len(g), len(set().union(*(rosters[k] for k in g)) - {p})) for p, g in groups.items()}
+
+
+def test_large_rosters_are_counted_without_pairs(spark):
+    # Invented rosters: one hot team-season holding a third of the lines, two
+    # overlapping large rosters, and small rosters crossing all of them.
+    lines = [(p, 20002001, "HOT") for p in range(1, 41)]
+    lines += [(p, 20012002, "BIG") for p in range(30, 56)]
+    lines += [(p, 20022003, "B" + str(p % 7)) for p in range(1, 70)]
+    lines += [(p, 20032004, "S" + str(p % 3)) for p in range(50, 62)]
+    lines += [(5, 20002001, "HOT"), (7, 20022003, "B0"), (200, 20002001, None)]
+    expected = _brute_force(lines)
+    rows = [(p, "x", "C", s, t, 1, 0, 0, 0, None, 0, 0, 0, 0, 0, 0, None) for p, s, t in lines]
+    staged = stg_player_season_stats(spark.createDataFrame(rows, RAW_SEASON_STATS))
+    for bound in (1_000, 20, 1):
+        got = {r.player_id: (r.n_team_seasons, r.n_teammates)
+               for r in teammate_counts(staged, small_roster=bound).collect()}
+        assert got == expected, bound
