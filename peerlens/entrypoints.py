@@ -20,6 +20,7 @@ from peerlens.plans import network as N
 from peerlens.plans import population as P
 from peerlens.plans import quality as Q
 from peerlens.plans import seasons as seasons_plan
+from peerlens.plans import similarity
 from peerlens.plans.build import run_build
 from peerlens.plans.models import MODEL_LAYERS, MODEL_SORT, Models
 from peerlens.session import checkpoint_root
@@ -407,6 +408,11 @@ def teammate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.teammate_counts(models(spark, data_dir).stg_player_season_stats)
 
 
+def similar_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest careers by per-game scoring rates, for every career."""
+    return similarity.similar_careers(models(spark, data_dir).int_player_career_totals)
+
+
 def career_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career archetypes from the shape of season-by-season scoring."""
     return L.career_archetype_clusters(models(spark, data_dir).stg_player_season_stats)
