@@ -85,3 +85,4 @@ PLAYER_DOCUMENT = _struct(
 DOCUMENT_STRING_FIELDS = ("position", "shootsCatches", "birthDate", "birthCountry", "headshot")
 DOCUMENT_WRAPPED_FIELDS = ("firstName", "lastName", "birthCity")
 ELEMENT_STRING_FIELDS = ("leagueAbbrev",)
+ELEMENT_WRAPPED_FIELDS = ("teamName",)
