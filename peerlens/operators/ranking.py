@@ -45,6 +45,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def with_aggregate_row(df: DataFrame, aggregate: DataFrame) -> DataFrame:
+    """Add the columns of a global aggregate (one row, or none) to every row as constants.
+
+    A global aggregate has one row by construction, so it is collected and
+    its values become typed literals: no join at all. When the aggregate
+    was filtered down to no row, the result is empty, as a join would be.
+    """
+    rows = aggregate.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("expected a global aggregate of at most one row")
+    fields = aggregate.schema.fields
+    if not rows:
+        return df.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    return df.select("*", *[F.lit(rows[0][f.name]).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def value_histogram(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per (group, value); ``_n`` is the count."""
     return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
