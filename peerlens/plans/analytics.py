@@ -8,11 +8,10 @@ bounded by the number of seasons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.operators.ranking import broadcast_if_small, join_on_keys
-from peerlens.operators.sequence import neighbour_values, number_within
 from peerlens.plans import careers as C
 from peerlens.plans import seasons as S
 from peerlens.plans.careers import CAREER_KEYS
@@ -50,8 +49,8 @@ def milestone_streaks(stg_seasons: DataFrame, milestone_points: int = 100) -> Da
     """
     years = (stg_seasons.where(F.col("season_year").isNotNull() & (F.col("points") >= milestone_points))
              .select("player_id", "season_year").distinct())
-    numbered = number_within(years, "player_id", [F.col("season_year")], "_rn")
-    islands = numbered.withColumn("_island", F.col("season_year") - F.col("_rn"))
+    w = Window.partitionBy("player_id").orderBy("season_year")
+    islands = years.withColumn("_island", F.col("season_year") - F.row_number().over(w))
     runs = islands.groupBy("player_id", "_island").agg(
         F.count(F.lit(1)).cast("int").alias("length"),
         F.min("season_year").alias("start"),
@@ -132,10 +131,14 @@ def season_points(stg_seasons: DataFrame) -> DataFrame:
 def biggest_yoy_jumps(stg_seasons: DataFrame, top_n: int = 10) -> DataFrame:
     """The ``top_n`` largest rises over a player's previous season, ties at the cut included."""
     per_season = season_points(stg_seasons)
-    jumps = neighbour_values(per_season, "player_id", [F.col("season_year")], {
-        "previous_season_year": ("season_year", -1),
-        "previous_points": ("points", -1),
-    }).where(F.col("previous_season_year").isNotNull())
+    # One row per (player, season year): each window partition is bounded by the seasons.
+    w = Window.partitionBy("player_id").orderBy("season_year")
+    jumps = per_season.select(
+        "player_id", "season_year",
+        F.lag("season_year").over(w).alias("previous_season_year"),
+        "points",
+        F.lag("points").over(w).alias("previous_points"),
+    ).where(F.col("previous_season_year").isNotNull())
     jumps = jumps.withColumn("jump", F.col("points") - F.col("previous_points"))
     # The n-th largest jump, from a bounded top-n; every jump at or above it is kept.
     cut = jumps.orderBy(F.col("jump").desc()).limit(top_n).agg(F.min("jump")).first()[0]
