@@ -270,6 +270,18 @@ def focal_championship_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.focal_championship_seasons(m.int_player_peer_benchmarks, m.inputs.cup_champions, FOCAL_ID)
 
 
+def dominance_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, the share of all points taken by the best line and by the focal player."""
+    return A.dominance_by_season(models(spark, data_dir).int_player_peer_benchmarks, FOCAL_ID)
+
+
+def rival_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal player against the best other career, season by season."""
+    m = models(spark, data_dir)
+    return A.rival_head_to_head(m.int_player_peer_benchmarks, FOCAL_ID,
+                                A.best_rival(m.int_player_career_totals, FOCAL_ID))
+
+
 def cohort_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time leaderboard of one comparison list."""
     m = models(spark, data_dir)

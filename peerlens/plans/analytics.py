@@ -8,7 +8,7 @@ bounded by the number of seasons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.operators.ranking import broadcast_if_small, join_on_keys
@@ -41,6 +41,67 @@ def season_leader_summary(benchmarks: DataFrame) -> DataFrame:
     )
 
 
+def dominance_by_season(benchmarks: DataFrame, focal_id: int) -> DataFrame:
+    """Per season: how much of all scoring the best line and the focal player took.
+
+    ``top_line_share`` is the best line's points over all points scored in the
+    season; ``focal_points`` sums the focal player's lines (NULL when it had
+    none) and ``focal_best_rank`` is its best line's rank. Shares are NULL
+    when a season scored no points. One partial aggregate per season.
+    """
+    is_focal = F.col("player_id") == F.lit(focal_id)
+    per_season = benchmarks.groupBy("season_year").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("points").cast("long").alias("season_points"),
+        F.max("points").alias("top_line_points"),
+        F.sum(F.when(is_focal, F.col("points"))).cast("long").alias("focal_points"),
+        F.min(F.when(is_focal, F.col("points_rank"))).alias("focal_best_rank"),
+    )
+    total = F.nullif(F.col("season_points"), F.lit(0)).cast("double")
+    return per_season.select(
+        "season_year", "n_lines", "season_points", "top_line_points",
+        (F.col("top_line_points") / total).alias("top_line_share"),
+        "focal_points",
+        (F.col("focal_points") / total).alias("focal_share"),
+        "focal_best_rank",
+    )
+
+
+def best_rival(careers: DataFrame, focal_id: int) -> int | None:
+    """The id with the most career points other than the focal player (smaller id on ties)."""
+    row = (careers.where(F.col("player_id") != F.lit(focal_id))
+           .groupBy("player_id").agg(F.max("career_points").alias("_best"))
+           .where(F.col("_best").isNotNull())
+           .orderBy(F.col("_best").desc(), "player_id").limit(1).collect())
+    return row[0]["player_id"] if row else None
+
+
+def rival_head_to_head(benchmarks: DataFrame, focal_id: int, rival_id: int | None) -> DataFrame:
+    """Season by season, two players side by side: points, best rank and the gap.
+
+    Seasons where either player had a line are kept; the other side is NULL
+    when it did not play. ``points_gap`` is the first player's points minus
+    the second's. Only the two players' lines are read, then one small
+    aggregate per season.
+    """
+    def side(pid, col: str) -> Column:
+        return F.when(F.col("player_id") == F.lit(pid), F.col(col))
+
+    pair = benchmarks.where(F.col("player_id").isin(focal_id, rival_id) if rival_id is not None
+                            else F.col("player_id") == F.lit(focal_id))
+    per_season = pair.groupBy("season_year").agg(
+        F.sum(side(focal_id, "points")).cast("long").alias("player_points"),
+        F.min(side(focal_id, "points_rank")).alias("player_best_rank"),
+        F.sum(side(rival_id, "points")).cast("long").alias("rival_points"),
+        F.min(side(rival_id, "points_rank")).alias("rival_best_rank"),
+    )
+    return per_season.select(
+        "season_year", F.lit(focal_id).cast("long").alias("player_id"), "player_points", "player_best_rank",
+        F.lit(rival_id).cast("long").alias("rival_id"), "rival_points", "rival_best_rank",
+        (F.col("player_points") - F.col("rival_points")).alias("points_gap"),
+    )
+
+
 def milestone_streaks(stg_seasons: DataFrame, milestone_points: int = 100) -> DataFrame:
     """Each player's longest run of consecutive seasons with a line of at least ``milestone_points``.
 
@@ -363,3 +424,30 @@ def cohort_sql(cohort_id: int) -> str:
                + f"\n  AND player_id IN (SELECT player_id FROM cohort_members WHERE cohort_id = {cohort_id})")
     ctes = [(n, members if n == "stg_player_season_stats" else s) for n, s in CAREER_CTES]
     return with_ctes(ctes, COHORT_LEADERBOARD_SQL)
+
+DOMINANCE_BY_SEASON_SQL = """
+SELECT season_year, count(*) AS n_lines, CAST(sum(points) AS BIGINT) AS season_points,
+       max(points) AS top_line_points,
+       max(points) / CAST(nullif(sum(points), 0) AS DOUBLE) AS top_line_share,
+       CAST(sum(points) FILTER (WHERE player_id = {focal_id}) AS BIGINT) AS focal_points,
+       sum(points) FILTER (WHERE player_id = {focal_id}) / CAST(nullif(sum(points), 0) AS DOUBLE) AS focal_share,
+       min(points_rank) FILTER (WHERE player_id = {focal_id}) AS focal_best_rank
+FROM int_player_peer_benchmarks GROUP BY season_year
+"""
+
+RIVAL_HEAD_TO_HEAD_SQL = """
+SELECT b.season_year, CAST({focal_id} AS BIGINT) AS player_id,
+       CAST(sum(b.points) FILTER (WHERE b.player_id = {focal_id}) AS BIGINT) AS player_points,
+       min(b.points_rank) FILTER (WHERE b.player_id = {focal_id}) AS player_best_rank,
+       CAST(r.rival_id AS BIGINT) AS rival_id,
+       CAST(sum(b.points) FILTER (WHERE b.player_id = r.rival_id) AS BIGINT) AS rival_points,
+       min(b.points_rank) FILTER (WHERE b.player_id = r.rival_id) AS rival_best_rank,
+       CAST(sum(b.points) FILTER (WHERE b.player_id = {focal_id}) AS BIGINT)
+         - CAST(sum(b.points) FILTER (WHERE b.player_id = r.rival_id) AS BIGINT) AS points_gap
+FROM int_player_peer_benchmarks b,
+     (SELECT player_id AS rival_id FROM int_player_career_totals
+      WHERE player_id <> {focal_id} AND career_points IS NOT NULL
+      GROUP BY player_id ORDER BY max(career_points) DESC, player_id LIMIT 1) r
+WHERE b.player_id = {focal_id} OR b.player_id = r.rival_id
+GROUP BY b.season_year, r.rival_id
+"""
