@@ -32,6 +32,16 @@ from peerlens.session import checkpoint_root
 HOT_KEY_ROWS = 2_000_000
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The input written once to the shared checkpoint folder.
+
+    The key count and the chosen path then read stored rows instead of each
+    recomputing the input's whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
     """Keys with more than ``hot_rows`` rows, or None when there are none."""
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
@@ -43,7 +53,6 @@ def _hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
 
 def _number_hot(df: DataFrame, key: str, order: Sequence[Column], seq: str) -> DataFrame:
     """Positions for rows of hot keys, computed over range partitions."""
-    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(F.col(key), *order)
               .sortWithinPartitions(F.col(key), *order)
               .withColumn("_part", F.spark_partition_id())
@@ -62,6 +71,7 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column], seq: str = "
                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``seq``: the 1-based position of each row among its key's rows in ``order``."""
     w = Window.partitionBy(key).orderBy(*order)
+    df = _stored(df)
     hot = _hot_keys(df, key, hot_rows)
     if hot is None:
         return df.withColumn(seq, F.row_number().over(w))
@@ -84,6 +94,7 @@ def neighbour_values(df: DataFrame, key: str, order: Sequence[Column],
             (F.lag(src, -step) if step < 0 else F.lead(src, step)).over(w).alias(name)
             for name, (src, step) in wanted.items()])
 
+    df = _stored(df)
     hot = _hot_keys(df, key, hot_rows)
     if hot is None:
         return by_window(df)
