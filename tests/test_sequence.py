@@ -8,6 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from peerlens.operators.sequence import neighbour_values, number_within
+from peerlens.plans.models import Models
+from peerlens.plans.seasons import season_fact
+from peerlens.sources.tables import Inputs
 
 
 def _rows():
@@ -42,3 +45,10 @@ def test_previous_and_next_match_lag_and_lead(spark):
         got = neighbour_values(df, "k", [F.col("t")], {"prev_v": ("v", -1), "next_t": ("t", 1)}, hot_rows=hot_rows)
         got = got.select("k", "t", "v", "prev_v", "next_t")
         assert sorted(got.collect(), key=repr) == sorted(_expected(df).drop("seq").collect(), key=repr), hot_rows
+
+
+def test_season_fact_is_the_same_on_the_hot_key_path(spark, small_dir):
+    m = Models(Inputs(spark, small_dir), 1)
+    plain = m.fct_player_season_stats.collect()
+    hot = season_fact(m.int_player_season_enriched, hot_rows=1).collect()
+    assert sorted(hot, key=repr) == sorted(plain, key=repr)
