@@ -5,8 +5,10 @@ every member pair of a group (quadratic in a big group), labels propagate
 over the member-group edges: each group takes the smallest label of its
 members, each member the smallest label of its groups. Both steps are
 partial aggregates, so a group holding a third of all edges is reduced on the
-map side. The loop ends when no label changes; lineage is cut by a reliable
-checkpoint every few rounds.
+map side. After each round every label is replaced by that label's own
+label, so the reach along a chain doubles and long chains need few rounds.
+The loop ends when no label changes; every round is cut off by a reliable
+checkpoint.
 """
 
 from __future__ import annotations
@@ -16,36 +18,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.operators.ranking import broadcast_if_small
 from peerlens.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
 
-
-def membership_components(
-    edges: DataFrame, member: str, group: Sequence[str], max_rounds: int = 1000
-) -> DataFrame:
+def membership_components(edges: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Smallest member id reachable from each member: ``(member, component_id)``.
 
-    ``edges`` holds one row per (member, group) membership; repeats are
-    harmless. Every member appears in the output.
+    ``edges`` holds one row per (member, group) membership, with whole-number
+    member ids; repeats are harmless. Every member appears in the output.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(member, *group).distinct().persist()
-    labels = links.groupBy(member).agg(F.min(member).alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(member, *group).distinct().checkpoint()
+    labels, total = links.groupBy(member).agg(F.min(member).alias("label")), None
+    while True:
         group_labels = links.join(labels, member).groupBy(*group).agg(F.min("label").alias("group_label"))
-        spread = links.join(broadcast_if_small(group_labels), list(group))
-        new_labels = spread.groupBy(member).agg(F.min("group_label").alias("label"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.persist()
-        changed = (new_labels.alias("n").join(labels.alias("o"), member)
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    links.unpersist()
-    return labels.select(member, F.col("label").alias("component_id"))
+        near = links.join(group_labels, list(group)).groupBy(member).agg(F.min("group_label").alias("near"))
+        own = labels.select(F.col(member).alias("near"), "label")
+        labels = near.join(own, "near").select(member, F.least("near", "label").alias("label")).checkpoint()
+        # Labels only ever fall, so an equal sum means that none has changed.
+        before, total = total, labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels.select(member, F.col("label").alias("component_id"))

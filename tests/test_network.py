@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql.classic.dataframe import DataFrame
+
+from peerlens.operators.graph import membership_components
 from peerlens.plans.network import teammate_components, teammate_counts
 from peerlens.schemas import RAW_SEASON_STATS
 from peerlens.plans.staging import stg_player_season_stats
@@ -55,3 +58,15 @@ def test_large_rosters_are_counted_without_pairs(spark):
         got = {r.player_id: (r.n_team_seasons, r.n_teammates)
                for r in teammate_counts(staged, small_roster=bound).collect()}
         assert got == expected, bound
+
+
+def test_a_long_chain_of_rosters_is_one_component_in_few_rounds(spark, monkeypatch):
+    # Invented chain: player n shares one team-season with player n + 1.
+    lines = [(p, k, "CHAIN") for k in range(1500) for p in (k + 1, k + 2)]
+    rounds = []
+    kept = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: rounds.append(1) or kept(df, *a))
+    edges = spark.createDataFrame(lines, "player_id long, season long, team string")
+    got = membership_components(edges, "player_id", ["season", "team"]).collect()
+    assert len(got) == 1501 and {r.component_id for r in got} == {1}
+    assert len(rounds) < 30
