@@ -76,8 +76,11 @@ def word_starts(is_word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def hash_words(texts: pa.Array, values: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the place of each text's first word (one more entry at the end)."""
+def hash_words(texts: pa.Array, values: np.ndarray, first_bytes: int | None = None, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the place of each text's first word (one more entry at the end).
+
+    With ``first_bytes``, words that begin with the same so many bytes have the same hash.
+    """
     data, offsets = buffers(texts)
     bounds, found, total, first = np.zeros(len(offsets), np.int64), [np.empty(0, U64)], 0, 0
     while first < len(offsets) - 1:
@@ -89,7 +92,12 @@ def hash_words(texts: pa.Array, values: np.ndarray, piece: int = 1 << 20) -> tup
             if len(starts):
                 size = 1 << max(20, int(len(part) - 1).bit_length())
                 adds *= _powers(size, _BASE)[: len(part)]
-                found.append(mixed(np.add.reduceat(adds, starts) * _powers(size, _INVERSE)[starts]))
+                if first_bytes is None:
+                    sums = np.add.reduceat(adds, starts)
+                else:
+                    ends = np.minimum(starts + first_bytes, np.append(starts[1:], len(part)))
+                    sums = np.add.reduceat(np.append(adds, U64(0)), np.column_stack([starts, ends]).ravel())[::2]
+                found.append(mixed(sums * _powers(size, _INVERSE)[starts]))
             bounds[first : last + 1] = total + np.searchsorted(starts, own)
             total += len(starts)
         else:
