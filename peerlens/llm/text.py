@@ -106,6 +106,19 @@ def hash_words(texts: pa.Array, values: np.ndarray, first_bytes: int | None = No
     return np.concatenate(found), bounds
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, piece: int = 1 << 20) -> np.ndarray:
+    """Hashes of the byte strings that begin at ``starts`` and reach to the next one."""
+    values, found, first = np.arange(1, 257, dtype=U64), [np.empty(0, U64)], 0
+    bounds = np.append(starts, len(data))
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + piece, "right")) - 1)
+        part, own = data[bounds[first] : bounds[last]], bounds[first:last] - bounds[first]
+        size = 1 << max(20, int(len(part) - 1).bit_length())
+        found.append(mixed(np.add.reduceat(values[part] * _powers(size, _BASE)[: len(part)], own) * _powers(size, _INVERSE)[own]))
+        first = last
+    return np.concatenate(found)
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's n-word shingles in order, and their bounds; a shorter text is one shingle."""
     lengths = np.diff(bounds)
