@@ -144,7 +144,10 @@ class PieceModel:
         return pc.if_else(pieces.is_null(), pa.scalar(None, pa.string()), texts)
 
 
-load = lru_cache(maxsize=2)(PieceModel)
+@lru_cache(maxsize=2)
+def load(model: bytes) -> PieceModel:
+    """The model, built once per worker."""
+    return PieceModel(model)
 
 
 def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
