@@ -166,8 +166,16 @@ def toxicity_severity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def remove_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with their own columns, whose severity is under the limit for rejection."""
-    toxic = toxicity_severity(documents, labels).where(F.col("severity") >= REJECT_FROM).select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    model = train_severity(training_documents(documents, labels, "toxic", TRAINING_DOCUMENTS))
+    if model is None:
+        return documents
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_size(batch, "text", CHUNK_BYTES):
+                yield part.filter(pa.array(model.severity(model.sums(part.column("text"))) < REJECT_FROM))
+
+    return documents.mapInArrow(kept, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
