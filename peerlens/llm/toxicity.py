@@ -56,15 +56,17 @@ def level(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.minimum(LEVELS - 1, counts / np.maximum(1, n_words / USUAL_WORDS)).astype(np.int64)
 
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document and feature, with the level that it reaches there."""
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
             hashed = hash_features(part.column("text"))
             found = [np.unique(np.concatenate([keys[ends[i] : ends[i + 1]] for keys, ends in hashed]), return_counts=True) for i in range(part.num_rows)]
+            text = np.repeat(np.arange(part.num_rows), [len(keys) for keys, _ in found])
+            keys, counts = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [part.column("label"), pa.array(np.diff(hashed[0][1])), pa.array([k.tobytes() for k, _ in found], pa.binary()),
-                 pa.array([np.minimum(n, 60_000).astype(np.uint16).tobytes() for _, n in found], pa.binary())],
-                ["label", "n_words", "keys", "counts"])
+                [part.column("doc_id").take(pa.array(text)), part.column("label").take(pa.array(text)), pa.array(keys.view(np.int64)), pa.array(level(counts, np.diff(hashed[0][1])[text]), pa.int32())],
+                ["doc_id", "label", "key", "level"])
 
 
 class OrdinalModel:
@@ -114,38 +116,38 @@ def fit_ordinal(text: np.ndarray, word: np.ndarray, grades: np.ndarray, n_words:
 
 
 def train_severity(training: DataFrame) -> OrdinalModel | None:
-    """A model from ``text`` and ``label`` (0, or more if toxic), or nothing without both kinds."""
-    rows = training.select("label", "text").mapInArrow(_feature_counts, "label int, n_words bigint, keys binary, counts binary").toArrow()
-    toxic = rows.column("label").to_numpy() > 0
-    sets = [np.frombuffer(x, U64) for x in rows.column("keys").to_pylist()]
-    if toxic.all() or not toxic.any() or not any(map(len, sets)):
+    """A model from ``doc_id, text`` and ``label`` (0, or more if toxic), or nothing if there is nothing to learn.
+
+    Features are counted on the workers; only those that stand out come to the driver.
+    """
+    labels = training.select("doc_id", F.col("label") > 0).toArrow()
+    ids, toxic = labels.column(0).to_numpy(), labels.column(1).to_numpy(zero_copy_only=False)
+    if not len(toxic) or toxic.all() or not toxic.any():
+        return None
+    kind, share = training.schema["doc_id"].dataType.simpleString(), float(toxic.mean())
+    held = training.select("doc_id", "label", "text").mapInArrow(_document_features, f"doc_id {kind}, label int, key bigint, level int")
+    reached = [F.count_if(F.col("level") >= k).alias(f"n{k}") for k in range(LEVELS)] + [F.count_if((F.col("level") >= k) & (F.col("label") > 0)).alias(f"toxic{k}") for k in range(LEVELS)]
+    excess = [((F.col(f"toxic{k}") - F.col(f"n{k}") * share) / F.sqrt(F.col(f"n{k}") * (share * (1 - share)) + 1)) for k in range(LEVELS)]
+    marked = (excess[0] >= STANDS_OUT) & (F.col("toxic0") > 0.5 * F.col("n0"))
+    features = (held.groupBy("key").agg(*reached).where(F.greatest(*excess) >= STANDS_OUT)
+                .select("key", marked.alias("marked"), F.array(*(x >= STANDS_OUT for x in excess)).alias("levels")))
+    known = features.toArrow()
+    if not known.num_rows:
         return None
-    counts = np.concatenate([np.frombuffer(x, np.uint16) for x in rows.column("counts").to_pylist()])
-    n_words, text = rows.column("n_words").to_numpy(), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    keys, key = np.unique(np.concatenate(sets), return_inverse=True)
-    reached, share = level(counts, n_words[text]), toxic.mean()
-    features = []  # whether each key stands out, level by level
-    for k in range(LEVELS):
-        there = reached >= k
-        holding, in_toxic = np.bincount(key[there], minlength=len(keys)), np.bincount(key[there], toxic[text[there]], len(keys))
-        excess = (in_toxic - holding * share) / np.sqrt(holding * share * (1 - share) + 1)
-        features.append(excess >= STANDS_OUT)
-        if k == 0:
-            marked = (excess >= STANDS_OUT) & (in_toxic > 0.5 * holding)
-            strongest = excess == excess.max()
-    known = np.any(features, 0)
-    if not known.any():
-        known = features[0] = strongest
-    abuse = np.bincount(text, marked[key], len(sets))
-    grades = np.zeros(len(sets), np.int64)
+    keys = known.column("key").to_numpy().view(U64)
+    order = np.argsort(keys)
+    keys, marks = keys[order], known.column("marked").to_numpy(zero_copy_only=False)[order]
+    stands_out = np.array(known.column("levels").to_pylist())[order]
+    pairs = held.join(F.broadcast(training.sparkSession.createDataFrame(known.select(["key"]))), "key").select("doc_id", "key", "level").toArrow()
+    place = np.argsort(ids)
+    text = place[np.searchsorted(ids[place], pairs.column("doc_id").to_numpy())]
+    key, level_ = np.searchsorted(keys, pairs.column("key").to_numpy().view(U64)), pairs.column("level").to_numpy()
+    abuse = np.bincount(text, marks[key], len(ids))
+    grades = np.zeros(len(ids), np.int64)
     grades[toxic] = 1 + np.searchsorted(np.quantile(abuse[toxic], np.arange(1, GRADES) / GRADES), abuse[toxic], "left")
-    place, holders, held = np.cumsum(known) - 1, [], []
-    for k in range(LEVELS):
-        own = features[k][key] & (reached >= k)
-        holders.append(text[own])
-        held.append(place[key[own]] * LEVELS + k)
-    weights, thresholds = fit_ordinal(np.concatenate(holders), np.concatenate(held), grades, int(known.sum()) * LEVELS, int(grades.max()))
-    return OrdinalModel(keys[known], weights.reshape(-1, LEVELS), thresholds)
+    own = [(level_ >= k) & stands_out[key, k] for k in range(LEVELS)]
+    weights, thresholds = fit_ordinal(np.concatenate([text[x] for x in own]), np.concatenate([key[x] * LEVELS + k for k, x in enumerate(own)]), grades, len(keys) * LEVELS, int(grades.max()))
+    return OrdinalModel(keys, weights.reshape(-1, LEVELS), thresholds)
 
 
 def _severities(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:
