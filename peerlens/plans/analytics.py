@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from peerlens.operators.ranking import broadcast_if_small, join_on_keys
 from peerlens.plans import careers as C
-from peerlens.plans import seasons as S
 from peerlens.plans.careers import CAREER_KEYS
 from peerlens.plans.seasons import attach_ranks
 
@@ -270,8 +269,7 @@ def cohort_leaderboard(
     """All-time leaderboard of one comparison list: careers and ranks among members only."""
     members = cohort_members.where(F.col("cohort_id") == F.lit(cohort_id)).select("player_id").distinct()
     lines = stg_seasons.join(broadcast_if_small(members), "player_id", "left_semi")
-    enriched = S.season_enriched(lines, dim_players, dim_teams)
-    fact = C.career_fact(C.career_totals(enriched), C.award_counts(stg_awards))
+    fact = C.career_fact(C.career_totals(lines, dim_players, dim_teams), C.award_counts(stg_awards))
     ranked = attach_ranks(fact, {"career_points": {"rank": "cohort_points_rank"}})
     return ranked.select(*CAREER_KEYS, "career_points", "career_goals", "career_assists", "points_per_game",
                          "hart_trophies", "art_ross_trophies", "cohort_points_rank")

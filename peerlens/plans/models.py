@@ -35,7 +35,7 @@ MODEL_LAYERS = {
     "mart_focal_case": ("table", "analytics"),
 }
 
-# Model name -> the models it reads.
+# Model name -> the models that must be sound before it is built.
 MODEL_INPUTS = {
     "stg_players": (),
     "stg_player_season_stats": (),
@@ -112,7 +112,7 @@ class Models:
         # The career hub feeds every career model, often several times per query
         # (size checks, rank histograms, range-sort sampling); it holds one row per
         # career, so it is kept once instead of re-aggregating all season lines.
-        totals = careers.career_totals(self.int_player_season_enriched, self.milestone_points)
+        totals = careers.career_totals(self.stg_player_season_stats, self.dim_players, self.dim_teams, self.milestone_points)
         return totals.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
@@ -125,7 +125,7 @@ class Models:
 
     @cached_property
     def fct_player_season_stats(self) -> DataFrame:
-        return seasons.season_fact(self.int_player_season_enriched)
+        return seasons.season_fact(self.stg_player_season_stats, self.dim_players, self.dim_teams)
 
     @cached_property
     def fct_player_career(self) -> DataFrame:

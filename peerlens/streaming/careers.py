@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.operators.ranking import broadcast_if_small, join_on_keys
 from peerlens.plans.careers import career_totals
-from peerlens.plans.seasons import season_enriched
 from peerlens.plans.staging import stg_player_season_stats
 from peerlens.schemas import RAW_SEASON_STATS
 from peerlens.streaming.common import batch_path, read_log
@@ -43,7 +42,7 @@ def start_career_totals_stream(
 ) -> StreamingQuery:
     """Keep ``<out_dir>/career_totals`` equal to the career totals of all lines seen so far."""
     raw = spark.readStream.schema(RAW_SEASON_STATS).parquet(source_path)
-    totals = career_totals(season_enriched(stg_player_season_stats(raw), dim_players, dim_teams))
+    totals = career_totals(stg_player_season_stats(raw), dim_players, dim_teams)
     target = f"{out_dir.rstrip('/')}/career_totals"
     writer = (totals.writeStream.outputMode("complete")
               .foreachBatch(lambda df, _bid: df.write.mode("overwrite").parquet(target))

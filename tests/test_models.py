@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import SEASON_LINES, tables
+from fixtures import PROFILES, SEASON_LINES, TEAMS_ROWS, tables
 from peerlens.plans.models import Models
+from peerlens.plans.seasons import season_fact
+from peerlens.schemas import RAW_PLAYERS, TEAMS
 from peerlens.sources.tables import Inputs
 
 
@@ -113,3 +115,42 @@ def test_career_sums_equal_season_sums(m):
     season_points = m.int_player_season_enriched.agg(F.sum("points")).first()[0]
     career_points = m.int_player_career_totals.agg(F.sum("career_points")).first()[0]
     assert season_points == career_points
+
+
+def _with_repeats(spark):
+    """Invented repeats: one line 25 times, player 1's profile twice and once with another photo, team Alpha twice."""
+    data = tables(spark, SEASON_LINES + [(1, 20002001, "Alpha", 80, 50, 70, 120)] * 24)
+    profile = PROFILES[0]
+    other_photo = (*profile[:11], "photo", profile[12])
+    data["raw_players"] = spark.createDataFrame([*PROFILES, profile, other_photo], RAW_PLAYERS)
+    data["teams"] = spark.createDataFrame([*TEAMS_ROWS, ("AL2", *TEAMS_ROWS[0][1:])], TEAMS)
+    return Models(Inputs(spark, "unused", overrides=data), 1)
+
+
+def test_career_sums_count_every_match_of_repeated_profiles_and_teams(spark):
+    got = {(r.player_id, r.headshot_url): (r.seasons_played, r.career_games, r.career_points, r.seasons_100_plus_points)
+           for r in _with_repeats(spark).int_player_career_totals.collect()}
+    # Player 1 has 27 lines (25 of 120 points, 99 and 323); two team rows double them, two equal profiles double them again.
+    assert got[(1, None)] == (27 * 4, 80 * 27 * 4, (25 * 120 + 99 + 323) * 4, 26 * 4)
+    assert got[(1, "photo")] == (27 * 2, 80 * 27 * 2, (25 * 120 + 99 + 323) * 2, 26 * 2)
+    assert got[(4, None)] == (2, 140, 180, 0)
+
+
+def test_career_lines_are_summed_before_they_move(m):
+    plan = m.int_player_career_totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # the join on players stands above the sums
+
+
+def test_heavily_copied_line_takes_its_change_once(spark):
+    m = _with_repeats(spark)
+    for chunk in (7, 10_000):
+        fact = season_fact(m.stg_player_season_stats, m.dim_players, m.dim_teams, chunk=chunk).where("player_id = 1")
+        changes = {}
+        for r in fact.collect():
+            changes.setdefault(r.season_year, []).append(r.points_yoy_delta)
+        assert {year: len(found) for year, found in changes.items()} == {2001: 25 * 6, 2002: 6, 2004: 6}
+        assert sorted(changes[2002]) == [-21, 0, 0, 0, 0, 0] and sorted(changes[2004]) == [0, 0, 0, 0, 0, 224]
+        assert changes[2001].count(None) == 1 and changes[2001].count(0) == 25 * 6 - 1
+    enriched = m.int_player_season_enriched
+    assert sorted(fact.select("team_abbr", "headshot_url").collect(), key=repr) == sorted(
+        enriched.where("player_id = 1").select("team_abbr", "headshot_url").collect(), key=repr)

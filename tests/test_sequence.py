@@ -50,5 +50,5 @@ def test_previous_and_next_match_lag_and_lead(spark):
 def test_season_fact_is_the_same_on_the_hot_key_path(spark, small_dir):
     m = Models(Inputs(spark, small_dir), 1)
     plain = m.fct_player_season_stats.collect()
-    hot = season_fact(m.int_player_season_enriched, hot_rows=1).collect()
+    hot = season_fact(m.stg_player_season_stats, m.dim_players, m.dim_teams, hot_rows=1, chunk=1).collect()
     assert sorted(hot, key=repr) == sorted(plain, key=repr)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from peerlens.plans import ingest
 from peerlens.plans.careers import career_totals
 from peerlens.plans.models import Models
-from peerlens.plans.seasons import season_enriched
 from peerlens.plans.staging import stg_player_season_stats
 from peerlens.sources import documents as D
 from peerlens.sources.tables import Inputs
@@ -49,7 +48,7 @@ def test_career_totals_stream_equals_batch_after_restart(spark, small_dir, tmp_p
     SC.start_career_totals_stream(spark, f"{source}/*", m.dim_players, m.dim_teams, out, ckpt).awaitTermination()
     halves[1].write.parquet(str(source / "part-b"))
     SC.start_career_totals_stream(spark, f"{source}/*", m.dim_players, m.dim_teams, out, ckpt).awaitTermination()
-    batch = career_totals(season_enriched(stg_player_season_stats(raw), m.dim_players, m.dim_teams))
+    batch = career_totals(stg_player_season_stats(raw), m.dim_players, m.dim_teams)
     assert sorted(SC.read_career_totals(spark, out).collect()) == sorted(batch.collect())
 
 
