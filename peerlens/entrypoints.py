@@ -3,7 +3,8 @@
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``. Jobs
 that the data contract says must store or publish their result do so under
 the session's shared folder (``spark.checkpoint.dir``) and return the stored
-table; the others return a lazy DataFrame.
+table; the others return a lazy DataFrame. Each run writes a folder of its own,
+so results of earlier runs stay readable; table names point at the latest run.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from peerlens.plans import seasons as seasons_plan
 from peerlens.plans import similarity
 from peerlens.plans.build import run_build
 from peerlens.plans.models import MODEL_LAYERS, MODEL_SORT, Models
-from peerlens.session import checkpoint_root
+from peerlens.session import checkpoint_root, new_run_dir
 from peerlens.sources import documents as D
 from peerlens.sources.sinks import publish_view, store_table, write_parquet
 from peerlens.sources.tables import Inputs, table_path
@@ -35,10 +36,6 @@ from peerlens.streaming.common import table_source
 FOCAL_ID = 8400001
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/peerlens/warehouse"
-
-
 def models(spark: SparkSession, data_dir: str, focal_id: int = FOCAL_ID) -> Models:
     return Models(Inputs(spark, data_dir), focal_id)
 
@@ -48,7 +45,7 @@ def publish_model(spark: SparkSession, m: Models, name: str) -> DataFrame:
     kind, layer = MODEL_LAYERS[name]
     df = m.get(name)
     if kind == "table":
-        return store_table(df, layer, name, warehouse_dir(spark), MODEL_SORT.get(name, ()))
+        return store_table(df, layer, name, new_run_dir(spark, "models"), MODEL_SORT.get(name, ()))
     return publish_view(df, name)
 
 
@@ -86,18 +83,13 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Fixed output folder of a job under the shared root; each run replaces it."""
-    return f"{checkpoint_root(spark)}/peerlens/jobs/{job}"
-
-
 def _parsed_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.parse_documents(Inputs(spark, data_dir).player_docs)
 
 
 def load_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingest job; returns the new raw season table as written."""
-    report = ingest.run_load(Inputs(spark, data_dir).player_docs, job_dir(spark, "load_player_documents"))
+    report = ingest.run_load(Inputs(spark, data_dir).player_docs, new_run_dir(spark, "load_player_documents"))
     return report.seasons
 
 
@@ -108,13 +100,13 @@ def extract_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected document rows with a reason, written to the quarantine folder."""
-    path = f"{job_dir(spark, 'quarantine_bad_documents')}/quarantine"
+    path = f"{new_run_dir(spark, 'quarantine_bad_documents')}/quarantine"
     return write_parquet(D.rejected(_parsed_docs(spark, data_dir)), path)
 
 
 def document_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines yielded per accepted document, as written by the load job's audit."""
-    report = ingest.run_load(Inputs(spark, data_dir).player_docs, job_dir(spark, "document_load_audit"))
+    report = ingest.run_load(Inputs(spark, data_dir).player_docs, new_run_dir(spark, "document_load_audit"))
     return report.audit
 
 
@@ -127,7 +119,7 @@ def upsert_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed documents into the raw tables; returns the merged season table."""
     inputs = Inputs(spark, data_dir)
     _, seasons_df = ingest.run_upsert(inputs.player_docs, inputs.raw_players, inputs.raw_season_stats,
-                                      job_dir(spark, "upsert_player_documents"))
+                                      new_run_dir(spark, "upsert_player_documents"))
     return seasons_df
 
 
@@ -154,7 +146,7 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three typed lookups as tables and report rows loaded."""
     sources = {name: (table_path(data_dir, name), "parquet") for name in ingest.LOOKUP_SCHEMAS}
-    return ingest.run_load_lookups(spark, sources, job_dir(spark, "load_lookup_tables"))
+    return ingest.run_load_lookups(spark, sources, new_run_dir(spark, "load_lookup_tables"))
 
 
 def _local_path(uri: str) -> str:
@@ -167,7 +159,7 @@ def database_replace_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame
     Embedded Derby lives inside this JVM, so it only suits local runs; on a
     cluster call ``ingest.run_database_replace`` with the real database URL.
     """
-    base = _local_path(job_dir(spark, "database_replace_raw_tables"))
+    base = _local_path(new_run_dir(spark, "database_replace_raw_tables"))
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{base}-derby.log")
     url = f"jdbc:derby:{base}/db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -177,7 +169,7 @@ def database_replace_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame
 def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed documents, then rebuild and store the all-time leaderboard from the merged tables."""
     inputs = Inputs(spark, data_dir)
-    root = job_dir(spark, "refresh_after_upsert")
+    root = new_run_dir(spark, "refresh_after_upsert")
     players, seasons_df = ingest.run_upsert(inputs.player_docs, inputs.raw_players, inputs.raw_season_stats, root)
     merged = Inputs(spark, data_dir, overrides={"raw_players": players, "raw_season_stats": seasons_df})
     m = Models(merged, FOCAL_ID)
@@ -299,7 +291,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, store, publish and check all fifteen models; report each model's status."""
-    return run_build(models(spark, data_dir), f"{job_dir(spark, 'build_models')}/warehouse")
+    return run_build(models(spark, data_dir), f"{new_run_dir(spark, 'build_models')}/warehouse")
 
 
 def season_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +354,7 @@ def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Checkpoint and output folder of a streaming job, one per input folder so reruns resume."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{key}"
+    return f"{checkpoint_root(spark)}/peerlens/streams/{job}/{key}"
 
 
 def stream_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,5 +100,21 @@ def _ensure_database_schema(spark, url: str, schema: str, props: dict[str, str])
         conn.close()
 
 
-def read_database_table(spark, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+def read_database_table(
+    spark,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    split_by: str | None = None,
+    value_range: Sequence[int | None] = (None, None),
+    parts: int | None = None,
+) -> DataFrame:
+    """Read a table over JDBC, in parallel ranges of the whole-number column ``split_by`` when its range is known.
+
+    Rows outside ``value_range`` and NULLs are read too, by the outermost tasks.
+    """
+    low, high = value_range
+    if split_by is None or low is None or high is None:
+        return spark.read.jdbc(url, table, properties=dict(properties or {}))
+    return spark.read.jdbc(url, table, column=split_by, lowerBound=low, upperBound=high + 1,
+                           numPartitions=parts or spark.sparkContext.defaultParallelism, properties=dict(properties or {}))
