@@ -192,17 +192,17 @@ def season_benchmark_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def focal_case_all_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row dominance case for every player at once."""
     m = models(spark, data_dir)
-    return careers_plan.focal_case_for_all(m.int_player_career_totals, m.int_player_peer_benchmarks)
+    return careers_plan.focal_case_for_all(m.int_player_career_totals, m.points_benchmarks)
 
 
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three scorers of every season, ties included."""
-    return A.season_top_scorers(models(spark, data_dir).int_player_peer_benchmarks)
+    return A.season_top_scorers(models(spark, data_dir).points_benchmarks)
 
 
 def season_leader_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per season: its field and its scoring leaders."""
-    return A.season_leader_summary(models(spark, data_dir).int_player_peer_benchmarks)
+    return A.season_leader_summary(models(spark, data_dir).points_benchmarks)
 
 
 def milestone_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def season_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_best_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's best season line with its season rank."""
-    return A.career_best_seasons(models(spark, data_dir).int_player_peer_benchmarks)
+    return A.career_best_seasons(models(spark, data_dir).points_benchmarks)
 
 
 def trophy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,18 +259,18 @@ def trophy_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def focal_championship_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal player's lines in seasons won with the focal player on the roster."""
     m = models(spark, data_dir)
-    return A.focal_championship_seasons(m.int_player_peer_benchmarks, m.inputs.cup_champions, FOCAL_ID)
+    return A.focal_championship_seasons(m.points_benchmarks, m.inputs.cup_champions, FOCAL_ID)
 
 
 def dominance_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, the share of all points taken by the best line and by the focal player."""
-    return A.dominance_by_season(models(spark, data_dir).int_player_peer_benchmarks, FOCAL_ID)
+    return A.dominance_by_season(models(spark, data_dir).points_benchmarks, FOCAL_ID)
 
 
 def rival_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal player against the best other career, season by season."""
     m = models(spark, data_dir)
-    return A.rival_head_to_head(m.int_player_peer_benchmarks, FOCAL_ID,
+    return A.rival_head_to_head(m.points_benchmarks, FOCAL_ID,
                                 A.best_rival(m.int_player_career_totals, FOCAL_ID))
 
 
@@ -335,7 +335,7 @@ def player_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def award_leader_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring-title awards checked against each season's computed leader."""
     m = models(spark, data_dir)
-    return Q.award_leader_consistency(m.stg_award_winners, m.int_player_peer_benchmarks)
+    return Q.award_leader_consistency(m.stg_award_winners, m.points_benchmarks)
 
 
 def shooting_pct_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,11 @@ class Models:
     def int_player_peer_benchmarks(self) -> DataFrame:
         return seasons.peer_benchmarks(self.int_player_season_enriched)
 
+    @cached_property
+    def points_benchmarks(self) -> DataFrame:
+        """The peer benchmarks by points alone, for reports that need no other rank."""
+        return seasons.peer_benchmarks(self.int_player_season_enriched, metrics=("points",))
+
     @cached_property
     def fct_player_season_stats(self) -> DataFrame:
         return seasons.season_fact(self.stg_player_season_stats, self.dim_players, self.dim_teams)
