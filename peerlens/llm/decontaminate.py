@@ -164,7 +164,10 @@ def words_covered(passages: str) -> F.Column:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents, with their own columns, that repeat no window of any benchmark item."""
+    """The documents, with their own columns, that repeat no window of any benchmark item.
+
+    Rows of one ``doc_id`` stay or go together. Rows without an id stay, whatever they hold.
+    """
     found = find_benchmark_passages(documents, benchmark, window=window)
     hit = found.where(F.size("passages") > 0).select("doc_id").distinct()
     return documents.join(hit, "doc_id", "left_anti").select(documents.columns)

@@ -233,7 +233,10 @@ def similar_components(documents: DataFrame, id_column: str = "doc_id", n: int =
 
 
 def keep_one_per_component(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with their own columns, without those that are similar to one of a smaller id."""
+    """The documents, with their own columns, without those that are similar to one of a smaller id.
+
+    Rows of one ``doc_id`` stay or go together. Rows without an id stay.
+    """
     others = similar_components(documents, "doc_id", n, percent).where("doc_id != component_id").select("doc_id").distinct()
     return documents.join(others, "doc_id", "left_anti").select(documents.columns)
 
