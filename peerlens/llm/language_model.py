@@ -1,14 +1,16 @@
-"""Scores texts with an interpolated modified Kneser-Ney model of words and word pairs.
+"""Scores texts with an interpolated modified Kneser-Ney model of words, word pairs and triples.
 
-Spark counts the words and pairs of the training documents: tasks count their own texts first, and counts then meet by
+Spark counts the words and triples of the training documents: tasks count their own texts first, and counts then meet by
 hash range. The merged counts are stored in the shared folder as sorted arrays, one file per range, which grow with the
-corpus. Workers map these files into memory and look up all the distinct words and pairs of a batch at once, so a worker
-holds only the pages that it touches.
+corpus. Workers map these files into memory and look up all the distinct words, pairs and triples of a batch at once, so
+a worker holds only the pages that it touches.
 
 A word is a run without white space, with A-Z in small letters; one end token follows the last word and is also the
-context of the first. A pair's probability is its discounted share of its context, plus what the discounts left over
-times the word's own probability. That is by how many different words it follows, not how often it comes, and it leaves
-something for words never seen. Discounts for counts of one, two, and three or more come from the counts of counts.
+context of the first. A triple's probability is its discounted share of its first two words, plus what the discounts
+left over times the pair's probability. A pair counts by how many different words it follows, or how many texts it begins,
+and its probability is made in the same way from its share of its first word and the word's own probability. That is by
+how many different words it follows, not how often it comes, and it leaves something for words never seen. Discounts for
+counts of one, two, and three or more come from the counts of counts. The first word of a text is scored by its pair.
 
 Null texts are empty ones: an end token only. Without training documents every token has probability 1.
 """
@@ -32,7 +34,9 @@ from peerlens.session import new_run_dir
 from peerlens.sources.tables import table_path
 
 CHUNK_BYTES = 16 << 20
-#: Bytes of training text for each range of words and of pairs.
+#: Bytes of text that are scored at once, with several numbers for each word.
+SCORED_BYTES = 4 << 20
+#: Bytes of training text for each range of words, of pairs and of triples.
 RANGE_BYTES = 32 << 20
 END = U64(0x5851F42D4C957F2D)
 LOW = U64(0xFFFFFFFF)
@@ -140,17 +144,65 @@ def _count_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), _binary(np.split(keys, at)), _binary(np.split(counts.astype(np.uint32), at))], ["part", "keys", "counts"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], words: Words, ranges: int) -> Iterator[pa.RecordBatch]:
+def _count_triples(batches: Iterator[pa.RecordBatch], words: Words, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Triples of each range as ``pairs`` of two words, ``keys`` of the third, and ``counts``. A text's first word follows two end tokens."""
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
             hashes, bounds = tokens(part.column("text"))
             distinct, inverse = np.unique(hashes, return_inverse=True)
             number = words.find(distinct).astype(U64)[inverse]
-            keys, counts = np.unique((contexts(number, bounds) << U64(32)) | number, return_counts=True)
-            where = pair_range(keys, ranges)
+            first, second = two_contexts(number, bounds)
+            pairs, keys, counts = count_triples((first << U64(32)) | second, number)
+            pairs = pairs[(keys >> U64(32)).astype(np.int64)]
+            where = pair_range(pairs, ranges)
             order = np.argsort(where, kind="stable")
             at = np.searchsorted(where[order], np.arange(1, ranges))
-            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), _binary(np.split(keys[order], at)), _binary(np.split(counts[order].astype(np.uint32), at))], ["part", "keys", "counts"])
+            columns = (x[order] for x in (pairs, (keys & LOW).astype(np.uint32), counts.astype(np.uint32)))
+            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), *(_binary(np.split(x, at)) for x in columns)], ["part", "pairs", "keys", "counts"])
+
+
+def two_contexts(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two values before each one; those missing at the start of a text are that of the end token."""
+    second = contexts(values, bounds)
+    first = np.roll(second, 1)
+    first[bounds[:-1]] = second[bounds[:-1]]
+    return first, second
+
+
+def count_triples(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, the distinct triples as a pair's place and a word, both in order, and how often each triple comes."""
+    distinct, place = np.unique(pairs, return_inverse=True)
+    keys = (place.astype(U64) << U64(32)) | words.astype(U64)
+    return distinct, *(np.unique(keys, return_counts=True) if counts is None else merged([keys], [counts]))
+
+
+def smallest(counts: np.ndarray) -> np.ndarray:
+    """The same counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def _store_triples(table: pa.Table, words: Words, ranges: int) -> pa.Table:
+    """Stores a range of triples. Returns for each range of pairs how many words the pairs follow, or how many texts they begin."""
+    part, end = table.column("part")[0].as_py(), U64(words.find(np.array([END]))[0])
+    pairs, keys, counts = count_triples(*(np.concatenate(_read(table, c, kind)) for c, kind in (("pairs", U64), ("keys", np.uint32), ("counts", np.uint32))))
+    place = (keys >> U64(32)).astype(np.int64)
+    second = pairs[place] & LOW
+    begins = second == end
+    ends, number = merged([(second << U64(32)) | (keys & LOW)], [np.where(begins, counts, 1)])
+    keys, counts, place = keys[~begins], counts[~begins], place[~begins]
+    of_pair = [np.bincount(place, x, len(pairs)).astype(np.int64) for x in (counts, counts > 0, counts == 1, counts == 2)]
+    for name, array in (("contexts", pairs), ("context_stats", smallest(np.column_stack(of_pair))), ("triples", keys), ("triple_counts", smallest(counts))):
+        save(words.folder, f"{name}-{part}", array)
+    where = pair_range(ends, ranges)
+    order = np.argsort(where, kind="stable")
+    at = np.searchsorted(where[order], np.arange(1, ranges))
+    kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+    return pa.table({"part": pa.array(range(ranges), pa.int32()), "keys": _binary(np.split(ends[order], at)), "counts": _binary(np.split(number[order].astype(np.uint32), at)),
+                     "triple_kinds": pa.array([kinds if k == 0 else [0] * 4 for k in range(ranges)])})
+
+
+def _summed(table: pa.Table, column: str) -> list[int]:
+    return np.array(table.column(column).to_pylist()).sum(0).tolist()
 
 
 def pair_range(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -175,7 +227,8 @@ def _store_pairs(table: pa.Table, words: Words) -> pa.Table:
         pack = lambda x: x.astype(np.uint32).tobytes()
         rows.append([pack(first[starts][i[0] : i[1]] - a), pack(np.column_stack([x[i[0] : i[1]] for x in of_context])), pack(ends[j[0] : j[1]] - a), pack(following[j[0] : j[1]])])
     packed = dict(zip(["contexts", "shares", "ends", "following"], (pa.array(x, pa.binary()) for x in zip(*rows))))
-    return pa.table({"part": pa.array(range(len(rows)), pa.int32()), "kinds": pa.array([kinds if k == 0 else [0] * 4 for k in range(len(rows))]), **packed})
+    once = lambda x: pa.array([x if k == 0 else [0] * 4 for k in range(len(rows))])
+    return pa.table({"part": pa.array(range(len(rows)), pa.int32()), "triple_kinds": once(_summed(table, "triple_kinds")), "kinds": once(kinds), **packed})
 
 
 def _store_word_stats(table: pa.Table, words: Words) -> pa.Table:
@@ -188,8 +241,7 @@ def _store_word_stats(table: pa.Table, words: Words) -> pa.Table:
         stats[place, 4] += count
     save(words.folder, f"stats-{part}", stats)
     follows = stats[:, 4]
-    kinds = np.array(table.column("kinds").to_pylist()).sum(0).tolist()
-    return pa.table({"pair_kinds": pa.array([kinds]), "word_kinds": pa.array([[int((follows == k).sum()) for k in (1, 2, 3, 4)]]), "pairs": pa.array([int(follows.sum())])})
+    return pa.table({"triple_kinds": pa.array([_summed(table, "triple_kinds")]), "pair_kinds": pa.array([_summed(table, "kinds")]), "word_kinds": pa.array([[int((follows == k).sum()) for k in (1, 2, 3, 4)]]), "pairs": pa.array([int(follows.sum())])})
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -201,9 +253,9 @@ def discounts(n: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """Stored counts, and what they add up to."""
 
-    def __init__(self, words: Words, ranges: int, total: int, pairs: int, pair_kinds: np.ndarray, word_kinds: np.ndarray):
+    def __init__(self, words: Words, ranges: int, total: int, pairs: int, triple_kinds: np.ndarray, pair_kinds: np.ndarray, word_kinds: np.ndarray):
         self.words, self.ranges, self.total, self.pairs = words, ranges, total, pairs
-        self.pair_discounts, self.word_discounts = discounts(pair_kinds), discounts(word_kinds)
+        self.triple_discounts, self.pair_discounts, self.word_discounts = map(discounts, (triple_kinds, pair_kinds, word_kinds))
         held = word_kinds[0], word_kinds[1], self.size - word_kinds[0] - word_kinds[1]
         self.left = float(np.dot(held, self.word_discounts[1:])) / pairs if pairs else 1.0
 
@@ -212,7 +264,7 @@ class LanguageModel:
         return int(self.words.offsets[-1])
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """How often each pair came in training."""
+        """How many words each pair follows in training, or how many texts it begins."""
         out, where = np.zeros(len(keys), np.int64), pair_range(keys, self.ranges)
         for k in np.unique(where):
             own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"pairs-{k}")
@@ -221,6 +273,22 @@ class LanguageModel:
                 out[own] = np.where(known[place] == keys[own], mapped(self.words.folder, f"pair_counts-{k}")[place], 0)
         return out
 
+    def triple_stats(self, pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each triple came in training, and of its first two words how many triples they begin, different ones, and those that come once and twice."""
+        counts, stats, where = np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64), pair_range(pairs, self.ranges)
+        for k in np.unique(where):
+            own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"contexts-{k}")
+            if len(known):
+                place = np.minimum(np.searchsorted(known, pairs[own]), len(known) - 1)
+                found = known[place] == pairs[own]
+                own, place = own[found], place[found]
+                stats[own] = mapped(self.words.folder, f"context_stats-{k}")[place]
+                keys, triples = (place.astype(U64) << U64(32)) | words[own].astype(U64), mapped(self.words.folder, f"triples-{k}")
+                if len(triples):
+                    place = np.minimum(np.searchsorted(triples, keys), len(triples) - 1)
+                    counts[own] = np.where(triples[place] == keys, mapped(self.words.folder, f"triple_counts-{k}")[place], 0)
+        return counts, stats
+
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text: tokens, known tokens, the add-one-half word score and the model's score."""
         hashes, bounds = tokens(texts)
@@ -236,15 +304,27 @@ class LanguageModel:
         begun = np.maximum(1, stats[:, 0])
         left = np.where(stats[:, 0] > 0, (np.column_stack([stats[:, 2:4], stats[:, 1] - stats[:, 2] - stats[:, 3]]) @ self.pair_discounts[1:]) / begun, 1.0)
 
-        first, second = contexts(inverse, bounds), inverse
+        before, first = two_contexts(inverse, bounds)
+        second = inverse
         pairs, pair = np.unique((first.astype(U64) << U64(32)) | second.astype(U64), return_inverse=True)
         first, second = (pairs >> U64(32)).astype(np.int64), (pairs & LOW).astype(np.int64)
         both = known[first] & known[second]
         together = np.zeros(len(pairs), np.int64)
         together[both] = self.pair_counts((numbers[first[both]].astype(U64) << U64(32)) | numbers[second[both]].astype(U64))
         chance = np.maximum(0, together - self.pair_discounts[np.minimum(together, 3)]) / begun[first] + left[first] * alone[second]
+
+        # A triple is the word before a pair, and the pair's place. Words unknown in training are in no stored triple.
+        triples, triple = np.unique((before.astype(U64) << U64(32)) | pair.astype(U64), return_inverse=True)
+        before, pair = (triples >> U64(32)).astype(np.int64), (triples & LOW).astype(np.int64)
+        chance, first, second = chance[pair], first[pair], second[pair]
+        both = np.flatnonzero(known[before] & known[first])
+        together, of_pair = self.triple_stats((numbers[before[both]].astype(U64) << U64(32)) | numbers[first[both]].astype(U64), np.where(known[second[both]], numbers[second[both]], int(LOW)))
+        begun = of_pair[:, 0] > 0
+        both, together, of_pair = both[begun], together[begun], of_pair[begun]
+        left = np.column_stack([of_pair[:, 2:4], of_pair[:, 1] - of_pair[:, 2] - of_pair[:, 3]]) @ self.triple_discounts[1:]
+        chance[both] = (np.maximum(0, together - self.triple_discounts[np.minimum(together, 3)]) + left * chance[both]) / of_pair[:, 0]
         summed = lambda x: np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x[:0]
-        return [np.diff(bounds), summed(known[inverse].astype(np.int64)), summed(base[inverse]), summed(np.log10(chance)[pair])]
+        return [np.diff(bounds), summed(known[inverse].astype(np.int64)), summed(base[inverse]), summed(np.log10(chance)[triple])]
 
 
 def train_language_model(texts: DataFrame) -> LanguageModel:
@@ -263,20 +343,21 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
 
     stored = {r.part: r for r in texts.mapInArrow(lambda b: _count_words(b, ranges), schema).groupBy("part").applyInArrow(store_words, "part int, size bigint, total bigint").collect()}
     if not stored:
-        return LanguageModel(Words(folder, []), 0, 0, 0, np.zeros(4, int), np.zeros(4, int))
+        return LanguageModel(Words(folder, []), 0, 0, 0, *np.zeros((3, 4), int))
     words = Words(folder, [stored[k].size for k in range(ranges)])
-    of_words = (texts.mapInArrow(lambda b: _count_pairs(b, words, ranges), schema).groupBy("part")
-                .applyInArrow(lambda t: _store_pairs(t, words), "part int, kinds array<bigint>, contexts binary, shares binary, ends binary, following binary")
-                .groupBy("part").applyInArrow(lambda t: _store_word_stats(t, words), "pair_kinds array<bigint>, word_kinds array<bigint>, pairs bigint").collect())
+    of_words = (texts.mapInArrow(lambda b: _count_triples(b, words, ranges), "part int, pairs binary, keys binary, counts binary").groupBy("part")
+                .applyInArrow(lambda t: _store_triples(t, words, ranges), f"{schema}, triple_kinds array<bigint>").groupBy("part")
+                .applyInArrow(lambda t: _store_pairs(t, words), "part int, triple_kinds array<bigint>, kinds array<bigint>, contexts binary, shares binary, ends binary, following binary")
+                .groupBy("part").applyInArrow(lambda t: _store_word_stats(t, words), "triple_kinds array<bigint>, pair_kinds array<bigint>, word_kinds array<bigint>, pairs bigint").collect())
     return LanguageModel(words, ranges, sum(r.total for r in stored.values()), sum(r.pairs for r in of_words),
-                         *(np.sum([r[k] for r in of_words], 0) for k in ("pair_kinds", "word_kinds")))
+                         *(np.sum([r[k] for r in of_words], 0) for k in ("triple_kinds", "pair_kinds", "word_kinds")))
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document ``doc_id, n_tokens, n_known, base_score`` and ``score``, the log10 probability of its text."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in by_size(batch, "text", CHUNK_BYTES):
+            for part in by_size(batch, "text", SCORED_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, model.score(part.column("text")))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
