@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.llm.text import NOT_ALPHANUMERIC, U64, by_size, byte_values, hash_words
+from peerlens.session import checkpoint_root
 from peerlens.sources.tables import table_path
 
 WINDOW = 10
@@ -107,17 +108,20 @@ def verbatim_matches(words: np.ndarray, items: np.ndarray, item_ends: np.ndarray
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", window: int = WINDOW) -> DataFrame:
-    """Per document its id, ``n_words`` and ``passages``: where it repeats benchmark items, word for word.
+    """For each row its id, ``n_words`` and ``passages``: where it repeats benchmark items, word for word.
 
     A passage has the place of its first word in the document and in the item, and its length; it is as long
     as the two texts agree. The benchmark is sent to all tasks in slices of bounded size, each with its own
-    pass over the documents.
+    pass over the documents. What the passes find is merged by a stored number of each row, as ids may be null or repeated.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = size // PASS_BYTES + 1
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if slices > 1:
+        checkpoint_root(spark)
+        texts = texts.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id")).alias("doc_id"), "text").checkpoint()
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words bigint, passages {SPANS}"
     found = None
     for k in range(slices):
@@ -127,7 +131,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
         own = texts.mapInArrow(lambda batches, known=known: _passages(batches, *known.value, window), schema)
         found = own if found is None else found.union(own)
     if slices > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages"))
+        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages")).withColumn("doc_id", F.col("doc_id.id"))
     return found.withColumnRenamed("doc_id", id_column)
 
 

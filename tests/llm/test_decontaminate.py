@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 
+from peerlens.llm import decontaminate
 from peerlens.llm.decontaminate import benchmark_contamination, remove_contaminated, suffix_array
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -74,3 +75,14 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     spark.createDataFrame([(1, "some words")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert [tuple(r)[:4] for r in benchmark_contamination(spark, str(tmp_path)).collect()] == [(1, 2, 0, 0)]
+
+
+def test_large_benchmarks_keep_rows_of_one_id_apart(spark, monkeypatch):
+    passages = [" ".join(f"w{k}x{j}" for j in range(12)) for k in range(6)]
+    benchmark = spark.createDataFrame([(f"q{k}", text) for k, text in enumerate(passages)], "item_id string, text string")
+    rows = [(1, passages[0]), (1, f"{passages[1]} and more"), (None, passages[2]), (None, "nothing"), (2, f"{passages[3]} {passages[4]}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lambda: sorted((str(r.doc_id), r.n_words, sorted(p.item_id for p in r.passages)) for r in decontaminate.find_benchmark_passages(documents, benchmark).collect())
+    whole = found()
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 100)
+    assert found() == whole and len(whole) == len(rows)
