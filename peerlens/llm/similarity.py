@@ -201,7 +201,10 @@ def similar_components(documents: DataFrame, id_column: str = "doc_id", n: int =
 
     banded = signed.where("n_shingles > 0").select("set", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("set").alias("hub"), F.max("set").alias("other")).where("hub != other").select("band", "hub")
-    candidates = membership_components(banded.join(shared, "band"), "set", ["hub"]).withColumnRenamed("component_id", "candidates")
+    # Each set joins its least hub only, and so do its other hubs; in a large group most sets have the same few.
+    hubs = banded.join(shared, "band").groupBy("set").agg(F.collect_set("hub").alias("hubs"))
+    members = hubs.select(F.explode(F.array_union(F.array("set"), "hubs")).alias("set"), F.array_min("hubs").alias("hub"))
+    candidates = membership_components(members, "set", ["hub"]).withColumnRenamed("component_id", "candidates")
 
     chosen = signed.where("id is not null").join(candidates, "set").groupBy("set", "candidates").agg(F.min("id").alias("id")).checkpoint()
     if chosen.count() <= 1_000_000:  # of three numbers each
