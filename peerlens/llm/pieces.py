@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from peerlens.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_BYTES = 8 << 20
+#: Words whose ids are held as Python numbers, and pairs of pieces for which a pass remembers whether they fit.
+WORDS_AT_ONCE, KNOWN_PAIRS = 10_000, 50_000
 MARK = "▁"
 
 
@@ -98,6 +100,8 @@ class PieceModel:
                             break
                         fit = fits.get(pair)
                         if fit is None:
+                            if len(fits) > KNOWN_PAIRS:
+                                fits.clear()
                             fit = fits[pair] = self.fit(*pair)
                         if fit:
                             break
@@ -129,7 +133,9 @@ class PieceModel:
         order = sorted(range(len(distinct)), key=distinct.__getitem__)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        encoded = pa.array(self.encode_words([distinct[i] for i in order]), pa.list_(pa.int32()))
+        ids = self.encode_words([distinct[i] for i in order])
+        # Lists of Python numbers take much more memory than their arrays, so few are held at a time.
+        encoded = pa.concat_arrays([pa.array(islice(ids, WORDS_AT_ONCE), pa.list_(pa.int32())) for _ in range(0, len(order) + 1, WORDS_AT_ONCE)])
         pieces = encoded.take(pa.array(place[word])) if len(word) else encoded
         counts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))]).astype(np.int32)
         bounds = pa.array(counts[np.searchsorted(starts, offsets)], pa.int32(), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
