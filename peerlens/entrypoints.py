@@ -14,12 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.plans import analytics as A
+from peerlens.plans import awards
 from peerlens.plans import careers as careers_plan
 from peerlens.plans import ingest
 from peerlens.plans import learning as L
 from peerlens.plans import network as N
 from peerlens.plans import population as P
 from peerlens.plans import quality as Q
+from peerlens.plans import records, repair
 from peerlens.plans import seasons as seasons_plan
 from peerlens.plans import similarity
 from peerlens.plans.build import run_build
@@ -281,6 +283,35 @@ def cohort_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                                 m.dim_teams, m.stg_award_winners, COHORT_ID)
 
 
+def career_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held the all-time points record after each season, by what lead, and where the focal player stood."""
+    return records.career_record_history(models(spark, data_dir).stg_player_season_stats, FOCAL_ID)
+
+
+def era_adjusted_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Careers with every season's points adjusted to a common scoring level."""
+    return records.era_adjusted_careers(models(spark, data_dir).stg_player_season_stats)
+
+
+def resolve_award_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each award with the player id that its winner's name stands for."""
+    m = models(spark, data_dir)
+    return awards.resolve_award_winners(m.stg_award_winners, m.stg_player_season_stats)
+
+
+def repaired_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mends and stores the seasons, and ranks the careers built from them."""
+    m = models(spark, data_dir)
+    return repair.run_repaired_leaderboard(m.inputs.raw_season_stats, m.stg_award_winners, new_run_dir(spark, "repaired_leaderboard"))
+
+
+def publish_player_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores one nested document per player, and points ``player_pages`` at them."""
+    m = models(spark, data_dir)
+    pages = repair.run_player_pages(m.inputs.raw_season_stats, m.stg_award_winners, new_run_dir(spark, "publish_player_pages"))
+    return publish_view(pages, "player_pages")
+
+
 # --- data quality ---------------------------------------------------------------
 
 
