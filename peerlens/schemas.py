@@ -71,15 +71,19 @@ SEASON_TOTAL_ELEMENT = _struct(
 )
 
 CORRUPT_FIELD = "_corrupt_payload"
+END_FIELD = "_endOfDocument"
 
 PLAYER_DOCUMENT = _struct(
     ("firstName", _DEFAULT_WRAPPER), ("lastName", _DEFAULT_WRAPPER), ("position", STRING),
     ("shootsCatches", STRING), ("birthDate", STRING), ("birthCity", _DEFAULT_WRAPPER),
     ("birthCountry", STRING), ("heightInInches", INT), ("weightInPounds", INT), ("headshot", STRING),
     ("isActive", BOOL), ("seasonTotals", T.ArrayType(SEASON_TOTAL_ELEMENT, True)),
-    (CORRUPT_FIELD, STRING),
+    (END_FIELD, BOOL),
 )
 
+# A document as it is parsed: in a list, followed by an element that marks its end.
+WRAPPED_DOCUMENT = _struct(("documents", T.ArrayType(PLAYER_DOCUMENT, True)), (CORRUPT_FIELD, STRING))
+
 # String-typed document fields; a JSON number, object or array in one of them
 # is a type error even though Spark's JSON reader would render it as text.
 DOCUMENT_STRING_FIELDS = ("position", "shootsCatches", "birthDate", "birthCountry", "headshot")
