@@ -42,7 +42,7 @@ def run_build(models: Models, warehouse_dir: str) -> DataFrame:
             built = publish_view(models.get(name), name)
         models.replace(name, built)
         checks = [c for c in CHECKS if c.model == name]
-        failures = model_check_report(built, name, checks).agg(F.sum("failures")).first()[0]
+        failures = model_check_report(built, checks).agg(F.sum("failures")).first()[0]
         healthy[name] = not failures
         report.append((name, kind, "built", built.count()))
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)

@@ -1,7 +1,7 @@
 """Data-quality checks and investigations.
 
 The column checks (not NULL, unique, accepted values) return violation counts
-from one aggregate per model. The investigations each answer one question the
+from one pass over each model. The investigations each answer one question the
 checks raise, such as which player-seasons break the claimed grain or which
 team names fall out of the team join. All of them pre-aggregate before any
 join, so a hot key or a block of copies shrinks to one row per task before it
@@ -11,6 +11,7 @@ moves.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,51 +62,43 @@ def _checks() -> list[Check]:
 CHECKS: list[Check] = _checks()
 
 
-def model_check_report(df: DataFrame, model: str, checks: list[Check]) -> DataFrame:
-    """Violation counts of one model's checks: NULL rows, repeated values, unlisted values.
+def _suspects(df: DataFrame, checks: dict[int, Check]) -> DataFrame:
+    """Values that may break a check, with its number: NULLs, values outside a list, and all values that should be unique.
 
-    Not-NULL and accepted-value checks share one aggregate; each uniqueness
-    check is a grouped count of the column (partial aggregation first).
+    Each row of the model is read once, whatever the number of checks.
     """
-    parts: list[DataFrame] = []
-    flat = [c for c in checks if c.kind in ("nn", "av")]
-    if flat:
-        aggs: list[Column] = []
-        for i, c in enumerate(flat):
-            col = F.col(c.column)
-            if c.kind == "nn":
-                aggs.append(F.count_if(col.isNull()).alias(f"_c{i}"))
-            else:
-                aggs.append(F.countDistinct(F.when(~col.isin(*c.values), col)).alias(f"_c{i}"))
-        stats = df.agg(*aggs)
-        entries = [F.struct(F.lit(model).alias("model"), F.lit(c.column).alias("column_name"),
-                            F.lit(c.kind).alias("check_kind"), F.col(f"_c{i}").cast("long").alias("failures"))
-                   for i, c in enumerate(flat)]
-        parts.append(stats.select(F.inline(F.array(*entries))))
-    for c in checks:
-        if c.kind != "uq":
-            continue
-        repeated = (df.where(F.col(c.column).isNotNull()).groupBy(c.column).count()
-                    .where(F.col("count") > 1))
-        parts.append(repeated.agg(
-            F.lit(model).alias("model"), F.lit(c.column).alias("column_name"), F.lit("uq").alias("check_kind"),
-            F.count(F.lit(1)).cast("long").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = []
+    for number, c in checks.items():
+        value = F.col(c.column)
+        suspect = value.isNull() if c.kind == "nn" else value.isNotNull() & ~value.isin(*c.values) if c.kind == "av" else value.isNotNull()
+        found.append(F.when(suspect, F.struct(F.lit(number).alias("_check"), value.cast("string").alias("_value"))))
+    return df.select(F.inline(F.array_compact(F.array(*found))))
+
+
+def _count_failures(suspects: DataFrame, checks: dict[int, Check]) -> DataFrame:
+    """Failures of each check: NULL rows, distinct unlisted values, and distinct repeated values."""
+    kind_is = lambda kind: F.col("_check").isin([number for number, c in checks.items() if c.kind == kind])
+    failures = F.when(kind_is("nn"), F.col("_rows")).when(kind_is("av"), 1).otherwise((F.col("_rows") > 1).cast("int"))
+    counts = (suspects.groupBy("_check", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+              .groupBy("_check").agg(F.sum(failures).alias("_failures")))
+    names = suspects.sparkSession.createDataFrame([(number, c.model, c.column, c.kind) for number, c in checks.items()],
+                                                  "_check int, model string, column_name string, check_kind string")
+    # No more rows than there are checks.
+    return names.join(F.broadcast(counts), "_check", "left").select(
+        "model", "column_name", "check_kind", F.coalesce("_failures", F.lit(0)).cast("long").alias("failures"))
+
+
+def model_check_report(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Violation counts of one model's checks."""
+    numbered = dict(enumerate(checks))
+    return _count_failures(_suspects(df, numbered), numbered)
 
 
 def data_quality_report(models) -> DataFrame:
-    """All checks over all models (``models`` is a ``peerlens.plans.models.Models``)."""
-    by_model: dict[str, list[Check]] = {}
-    for c in CHECKS:
-        by_model.setdefault(c.model, []).append(c)
-    reports = [model_check_report(models.get(m), m, cs) for m, cs in by_model.items()]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    """All checks over all models (``models`` is a ``peerlens.plans.models.Models``), counted together."""
+    numbered = dict(enumerate(CHECKS))
+    parts = [_suspects(models.get(m), {i: c for i, c in numbered.items() if c.model == m}) for m in dict.fromkeys(c.model for c in CHECKS)]
+    return _count_failures(reduce(DataFrame.unionByName, parts), numbered)
 
 
 # --- investigations -------------------------------------------------------------
