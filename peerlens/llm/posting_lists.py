@@ -47,6 +47,8 @@ WIDTH = 128
 #: Queries that are compared with all vectors to choose the ratio, and the share of their neighbours to find.
 TRIED_QUERIES, TARGET = 256, 0.96
 SEARCHED_ROWS = 1024
+#: Queries for which a task remembers the score to reach, about.
+REMEMBERED_QUERIES = 1_000_000
 
 
 def balanced_parts(rows: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -181,12 +183,21 @@ def best_rows(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
 
 
 def _best(batches: Iterator[pa.RecordBatch], k: int, size: int, kind: str) -> Iterator[pa.RecordBatch]:
-    """The best of a block for each query of a chunk."""
+    """The best of a block for each query of a chunk, without those that k rows of an earlier block surpass."""
+    least: dict[int, float] = {}
     for batch in batches:
+        if len(least) > REMEMBERED_QUERIES:
+            least.clear()
         for row in batch.to_pylist():
             ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
             rows, queries = (np.frombuffer(row[c], kind).astype(float).reshape(-1, size) for c in ("components", "query_components"))
-            best = [(np.full(len(at), query_id), ids[at], scores) for query_id, (at, scores) in zip(query_ids, best_rows(ids, rows, query_ids, queries, k))]
+            best = []
+            for query_id, (at, scores) in zip(query_ids.tolist(), best_rows(ids, rows, query_ids, queries, k)):
+                bound = least.get(query_id, -np.inf)
+                if len(at) == k:
+                    least[query_id] = max(bound, scores[-1])
+                good = scores >= bound
+                best.append((np.full(good.sum(), query_id), ids[at[good]], scores[good]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*best)], ["query_id", "vec_id", "score"])
 
 
