@@ -95,6 +95,11 @@ def load_player_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.seasons
 
 
+def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all landed documents and reports the rows written to each raw table."""
+    return ingest.run_load_report(Inputs(spark, data_dir).player_docs, new_run_dir(spark, "raw_load_report"))
+
+
 def extract_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw profile row per accepted document row."""
     return D.extract_profiles(D.accepted(_parsed_docs(spark, data_dir)))
