@@ -71,21 +71,24 @@ def count_words(documents: DataFrame, min_length: int = 1, min_count: int = 1) -
 
 def near_words(words: DataFrame) -> DataFrame:
     """Each ordered pair of near words once: ``word, n, other, other_n``. ``words`` has distinct ``word`` and ``n``."""
-    words = words.select("word", "n", F.length("word").alias("size")).where("size > 1")
+    # One bit for each letter of a word; one edit changes two bits at most, which is much quicker to test than the edit distance.
+    letters = F.aggregate(F.split("word", ""), F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(x) % 64)))
+    words = words.select("word", "n", F.length("word").alias("size"), letters.alias("letters")).where("size > 1")
     half = F.expr("size div 2")
     part = lambda at, length: F.xxhash64("length", F.expr(f"substring(word, {at} + 1, {length})"))
     chunks = (words.withColumn("length", F.col("size")).withColumn("at", F.explode(F.array(F.lit(0), F.col("size") - half)))
-              .select("word", "n", "size", "at", part("at", "size div 2").alias("part")))
+              .select("word", "n", "size", "letters", "at", part("at", "size div 2").alias("part")))
     # Partners of this length or one less give the chunks, which begin at 0 and at the partner's length less its half.
     grams = (words.withColumn("length", F.explode(F.expr("array(size, size - 1)")))
              .withColumn("place", F.explode(F.expr("array_distinct(filter(transform(array(0, 1, -1, 0, 1), (x, i) -> if(i < 2, x, length - length div 2 + x)), x -> x >= 0 and x + length div 2 <= size))")))
-             .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("size").alias("other_size"), "place", part("place", "length div 2").alias("part")))
+             .select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("size").alias("other_size"), F.col("letters").alias("other_letters"), "place", part("place", "length div 2").alias("part")))
     one_way = (F.col("other_size") > F.col("size")) | (F.col("word") < F.col("other"))
     # Spark's edit distance takes the square of a word's length; very long words are compared from their first difference on.
     differ = "array_position(zip_with(split(word, ''), split(other, ''), (a, b) -> a <=> b), false)"
     rest = F.expr(f"substring(other, {differ} + 1)") == F.expr(f"substring(word, {differ} + if(size = other_size, 1, 0))")
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
     near = F.when(F.col("size") < LONG_WORD, F.levenshtein("word", "other", 1) == 1).otherwise(rest)
-    pairs = chunks.join(grams, (chunks["part"] == grams["part"]) & (F.abs(F.col("at") - F.col("place")) <= 1) & one_way & near).select("word", "n", "other", "other_n").distinct()
+    pairs = chunks.join(grams, (chunks["part"] == grams["part"]) & (F.abs(F.col("at") - F.col("place")) <= 1) & one_way & alike & near).select("word", "n", "other", "other_n").distinct()
     ways = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
     return pairs.select(F.inline(ways))
 
