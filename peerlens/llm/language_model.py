@@ -2,7 +2,8 @@
 
 Spark counts the words and triples of the training documents: tasks count their own texts first, and counts then meet by
 hash range. The merged counts are stored in the shared folder as sorted arrays, one file per range, which grow with the
-corpus. Workers map these files into memory and look up all the distinct words, pairs and triples of a batch at once, so
+corpus. A pair of words is stored once: the words that follow it stand in a run of their own, and few counts need more than a
+byte. Workers map these files into memory and look up all the distinct words, pairs and triples of a batch at once, so
 a worker holds only the pages that it touches.
 
 A word is a run without white space, with A-Z in small letters; one end token follows the last word and is also the
@@ -25,6 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ CHUNK_BYTES = 16 << 20
 SCORED_BYTES = 4 << 20
 #: Bytes of training text for each range of words, of pairs and of triples.
 RANGE_BYTES = 32 << 20
+#: Words that follow a pair, up to which its figures are summed from its run. Those of longer runs are stored.
+SHORT_RUN = 4
 END = U64(0x5851F42D4C957F2D)
 LOW = U64(0xFFFFFFFF)
 
@@ -103,12 +107,60 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return every[first], np.add.reduceat(number, first) if len(first) else number
 
 
+def compressed(values: np.ndarray) -> bytes:
+    """Numbers for a shuffle: first the lowest byte of each, then the next, since the higher bytes hardly differ."""
+    values = np.ascontiguousarray(values).ravel()
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def decompressed(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).ravel().view(kind)
+
+
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([x.tobytes() for x in arrays], pa.binary())
+    return pa.array([compressed(x) for x in arrays], pa.binary())
 
 
 def _read(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
+    return [decompressed(x, kind) for x in table.column(column).to_pylist()]
+
+
+def smallest(counts: np.ndarray) -> np.ndarray:
+    """The same counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def save_counts(folder: str, name: str, part: int, counts: np.ndarray) -> None:
+    """Stores counts in a byte each. Those that need more stand beside them, with their places."""
+    large = np.flatnonzero(counts >= 255)
+    save(folder, f"{name}-{part}", np.minimum(counts, 255).astype(np.uint8))
+    save(folder, f"{name}_large-{part}", large.astype(np.uint32))
+    save(folder, f"{name}_values-{part}", smallest(counts[large]))
+
+
+def stored_counts(folder: str, name: str, part: int, places: np.ndarray) -> np.ndarray:
+    """The counts at these places of a range."""
+    out = mapped(folder, f"{name}-{part}")[places].astype(np.int64)
+    large = np.flatnonzero(out == 255)
+    if len(large):
+        out[large] = mapped(folder, f"{name}_values-{part}")[np.searchsorted(mapped(folder, f"{name}_large-{part}"), places[large])]
+    return out
+
+
+def find_in_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands in its own sorted run of ``values``, or -1."""
+    low, high = starts.astype(np.int64), ends.astype(np.int64)
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        less = values[middle] < wanted[open_]
+        low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+        open_ = open_[low[open_] < high[open_]]
+    inside = np.flatnonzero(low < ends)
+    out = np.full(len(low), -1)
+    out[inside] = np.where(values[low[inside]] == wanted[inside], low[inside], -1)
+    return out
 
 
 class Words:
@@ -145,7 +197,10 @@ def _count_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch], words: Words, ranges: int) -> Iterator[pa.RecordBatch]:
-    """Triples of each range as ``pairs`` of two words, ``keys`` of the third, and ``counts``. A text's first word follows two end tokens."""
+    """Of each range the ``pairs`` of two words, how many different words follow each (``runs``), these ``words``, and their ``counts``.
+
+    A text's first word follows two end tokens.
+    """
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
             hashes, bounds = tokens(part.column("text"))
@@ -153,12 +208,14 @@ def _count_triples(batches: Iterator[pa.RecordBatch], words: Words, ranges: int)
             number = words.find(distinct).astype(U64)[inverse]
             first, second = two_contexts(number, bounds)
             pairs, keys, counts = count_triples((first << U64(32)) | second, number)
-            pairs = pairs[(keys >> U64(32)).astype(np.int64)]
-            where = pair_range(pairs, ranges)
-            order = np.argsort(where, kind="stable")
-            at = np.searchsorted(where[order], np.arange(1, ranges))
-            columns = (x[order] for x in (pairs, (keys & LOW).astype(np.uint32), counts.astype(np.uint32)))
-            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), *(_binary(np.split(x, at)) for x in columns)], ["part", "pairs", "keys", "counts"])
+            place = (keys >> U64(32)).astype(np.int64)
+            of_pair = pair_range(pairs, ranges)
+            columns = []
+            for where, arrays in ((of_pair, (pairs, np.bincount(place, minlength=len(pairs)))), (of_pair[place], (keys & LOW, counts))):
+                order = np.argsort(where, kind="stable")
+                at = np.searchsorted(where[order], np.arange(1, ranges))
+                columns += [_binary(np.split(x[order].astype(U64 if x is pairs else np.uint32), at)) for x in arrays]
+            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), *columns], ["part", "pairs", "runs", "words", "counts"])
 
 
 def two_contexts(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,23 +233,31 @@ def count_triples(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray | Non
     return distinct, *(np.unique(keys, return_counts=True) if counts is None else merged([keys], [counts]))
 
 
-def smallest(counts: np.ndarray) -> np.ndarray:
-    """The same counts in as few bytes as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def pair_keys(first: np.ndarray, second: np.ndarray, end: int) -> np.ndarray:
+    """Pairs as single numbers. Those with the end token sort last, as nothing follows them."""
+    first, second = first.astype(U64), second.astype(U64)
+    return np.where(second == U64(end), (LOW << U64(32)) | first, (first << U64(32)) | second)
 
 
 def _store_triples(table: pa.Table, words: Words, ranges: int) -> pa.Table:
     """Stores a range of triples. Returns for each range of pairs how many words the pairs follow, or how many texts they begin."""
     part, end = table.column("part")[0].as_py(), U64(words.find(np.array([END]))[0])
-    pairs, keys, counts = count_triples(*(np.concatenate(_read(table, c, kind)) for c, kind in (("pairs", U64), ("keys", np.uint32), ("counts", np.uint32))))
-    place = (keys >> U64(32)).astype(np.int64)
+    pairs = np.concatenate([np.repeat(*x) for x in zip(_read(table, "pairs", U64), _read(table, "runs", np.uint32))])
+    pairs, keys, counts = count_triples(pairs, *(np.concatenate(_read(table, c, np.uint32)) for c in ("words", "counts")))
+    place, following = (keys >> U64(32)).astype(np.int64), (keys & LOW).astype(np.uint32)
     second = pairs[place] & LOW
     begins = second == end
-    ends, number = merged([(second << U64(32)) | (keys & LOW)], [np.where(begins, counts, 1)])
-    keys, counts, place = keys[~begins], counts[~begins], place[~begins]
-    of_pair = [np.bincount(place, x, len(pairs)).astype(np.int64) for x in (counts, counts > 0, counts == 1, counts == 2)]
-    for name, array in (("contexts", pairs), ("context_stats", smallest(np.column_stack(of_pair))), ("triples", keys), ("triple_counts", smallest(counts))):
+    ends, number = merged([pair_keys(second, following, end)], [np.where(begins, counts, 1)])
+
+    runs = np.bincount(place, minlength=len(pairs))[pairs & LOW != end]
+    following, counts = following[~begins], counts[~begins].astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(runs)])
+    long = np.flatnonzero(runs > SHORT_RUN)
+    figures = [np.add.reduceat(x.astype(np.int64), starts[:-1])[long] if len(runs) else runs for x in (counts, counts == 1, counts == 2)]
+    for name, array in (("runs", smallest(starts)), ("triples", following), ("long", long.astype(np.uint32)), ("long_stats", smallest(np.column_stack(figures)))):
         save(words.folder, f"{name}-{part}", array)
+    save_counts(words.folder, "triple_counts", part, counts)
+
     where = pair_range(ends, ranges)
     order = np.argsort(where, kind="stable")
     at = np.searchsorted(where[order], np.arange(1, ranges))
@@ -211,12 +276,16 @@ def pair_range(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _store_pairs(table: pa.Table, words: Words) -> pa.Table:
-    """Stores a range of pairs. Returns for each range of words what its pairs say of them."""
-    part = table.column("part")[0].as_py()
+    """Stores a range of pairs, in the order of their runs of triples. Returns for each range of words what its pairs say of them."""
+    part, end = table.column("part")[0].as_py(), int(words.find(np.array([END]))[0])
     keys, counts = merged(_read(table, "keys", U64), _read(table, "counts", np.uint32))
     save(words.folder, f"pairs-{part}", keys)
-    save(words.folder, f"pair_counts-{part}", counts.astype(np.uint32))
-    first, second = (keys >> U64(32)).astype(np.int64), np.sort((keys & LOW).astype(np.int64))
+    save_counts(words.folder, "pair_counts", part, counts)
+    first, second = (keys >> U64(32)).astype(np.int64), (keys & LOW).astype(np.int64)
+    closing = first == int(LOW)
+    first, second = np.where(closing, second, first), np.where(closing, end, second)
+    order = np.argsort(first, kind="stable")
+    first, counts = first[order], counts[order]
     starts = np.flatnonzero(np.append(True, first[1:] != first[:-1])) if len(keys) else first
     of_context = [np.add.reduceat(x.astype(np.int64), starts) if len(keys) else first for x in (counts, counts > 0, counts == 1, counts == 2)]
     kinds = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
@@ -224,7 +293,7 @@ def _store_pairs(table: pa.Table, words: Words) -> pa.Table:
     rows = []
     for k, (a, b) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
         i, j = np.searchsorted(first[starts], [a, b]), np.searchsorted(ends, [a, b])
-        pack = lambda x: x.astype(np.uint32).tobytes()
+        pack = lambda x: compressed(x.astype(np.uint32))
         rows.append([pack(first[starts][i[0] : i[1]] - a), pack(np.column_stack([x[i[0] : i[1]] for x in of_context])), pack(ends[j[0] : j[1]] - a), pack(following[j[0] : j[1]])])
     packed = dict(zip(["contexts", "shares", "ends", "following"], (pa.array(x, pa.binary()) for x in zip(*rows))))
     once = lambda x: pa.array([x if k == 0 else [0] * 4 for k in range(len(rows))])
@@ -239,7 +308,7 @@ def _store_word_stats(table: pa.Table, words: Words) -> pa.Table:
         stats[place, :4] += share.reshape(-1, 4)
     for place, count in zip(_read(table, "ends", np.uint32), _read(table, "following", np.uint32)):
         stats[place, 4] += count
-    save(words.folder, f"stats-{part}", stats)
+    save(words.folder, f"stats-{part}", smallest(stats))
     follows = stats[:, 4]
     return pa.table({"triple_kinds": pa.array([_summed(table, "triple_kinds")]), "pair_kinds": pa.array([_summed(table, "kinds")]), "word_kinds": pa.array([[int((follows == k).sum()) for k in (1, 2, 3, 4)]]), "pairs": pa.array([int(follows.sum())])})
 
@@ -270,23 +339,31 @@ class LanguageModel:
             own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"pairs-{k}")
             if len(known):
                 place = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-                out[own] = np.where(known[place] == keys[own], mapped(self.words.folder, f"pair_counts-{k}")[place], 0)
+                out[own] = np.where(known[place] == keys[own], stored_counts(self.words.folder, "pair_counts", k, place), 0)
         return out
 
     def triple_stats(self, pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each triple came in training, and of its first two words how many triples they begin, different ones, and those that come once and twice."""
         counts, stats, where = np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64), pair_range(pairs, self.ranges)
         for k in np.unique(where):
-            own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"contexts-{k}")
+            own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"pairs-{k}")
             if len(known):
                 place = np.minimum(np.searchsorted(known, pairs[own]), len(known) - 1)
                 found = known[place] == pairs[own]
                 own, place = own[found], place[found]
-                stats[own] = mapped(self.words.folder, f"context_stats-{k}")[place]
-                keys, triples = (place.astype(U64) << U64(32)) | words[own].astype(U64), mapped(self.words.folder, f"triples-{k}")
-                if len(triples):
-                    place = np.minimum(np.searchsorted(triples, keys), len(triples) - 1)
-                    counts[own] = np.where(triples[place] == keys, mapped(self.words.folder, f"triple_counts-{k}")[place], 0)
+                runs, following = (mapped(self.words.folder, f"{name}-{k}") for name in ("runs", "triples"))
+                start, end = runs[place].astype(np.int64), runs[place + 1].astype(np.int64)
+                at = find_in_runs(following, start, end, words[own])
+                counts[own[at >= 0]] = stored_counts(self.words.folder, "triple_counts", k, at[at >= 0])
+                stats[own, 1] = end - start
+                long = end - start > SHORT_RUN
+                figures = np.searchsorted(mapped(self.words.folder, f"long-{k}"), place[long])
+                stats[own[long]] = np.insert(mapped(self.words.folder, f"long_stats-{k}")[figures].astype(np.int64), 1, (end - start)[long], axis=1)
+                own, start, end = own[~long], start[~long], end[~long]
+                for step in range(SHORT_RUN):
+                    own, start, end = (x[start + step < end] for x in (own, start, end))
+                    count = stored_counts(self.words.folder, "triple_counts", k, start + step)
+                    stats[own] += np.column_stack([count, 0 * count, count == 1, count == 2])
         return counts, stats
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
@@ -310,7 +387,7 @@ class LanguageModel:
         first, second = (pairs >> U64(32)).astype(np.int64), (pairs & LOW).astype(np.int64)
         both = known[first] & known[second]
         together = np.zeros(len(pairs), np.int64)
-        together[both] = self.pair_counts((numbers[first[both]].astype(U64) << U64(32)) | numbers[second[both]].astype(U64))
+        together[both] = self.pair_counts(pair_keys(numbers[first[both]], numbers[second[both]], numbers[np.searchsorted(distinct, END)])) if both.any() else 0
         chance = np.maximum(0, together - self.pair_discounts[np.minimum(together, 3)]) / begun[first] + left[first] * alone[second]
 
         # A triple is the word before a pair, and the pair's place. Words unknown in training are in no stored triple.
@@ -338,14 +415,14 @@ def train_language_model(texts: DataFrame) -> LanguageModel:
         part = table.column("part")[0].as_py()
         keys, counts = merged(_read(table, "keys", U64), _read(table, "counts", np.uint32))
         save(folder, f"words-{part}", keys)
-        save(folder, f"counts-{part}", counts.astype(np.int64))
+        save(folder, f"counts-{part}", smallest(counts))
         return pa.table({"part": pa.array([part], pa.int32()), "size": [len(keys)], "total": [int(counts.sum(dtype=np.int64))]})
 
     stored = {r.part: r for r in texts.mapInArrow(lambda b: _count_words(b, ranges), schema).groupBy("part").applyInArrow(store_words, "part int, size bigint, total bigint").collect()}
     if not stored:
         return LanguageModel(Words(folder, []), 0, 0, 0, *np.zeros((3, 4), int))
     words = Words(folder, [stored[k].size for k in range(ranges)])
-    of_words = (texts.mapInArrow(lambda b: _count_triples(b, words, ranges), "part int, pairs binary, keys binary, counts binary").groupBy("part")
+    of_words = (texts.mapInArrow(lambda b: _count_triples(b, words, ranges), "part int, pairs binary, runs binary, words binary, counts binary").groupBy("part")
                 .applyInArrow(lambda t: _store_triples(t, words, ranges), f"{schema}, triple_kinds array<bigint>").groupBy("part")
                 .applyInArrow(lambda t: _store_pairs(t, words), "part int, triple_kinds array<bigint>, kinds array<bigint>, contexts binary, shares binary, ends binary, following binary")
                 .groupBy("part").applyInArrow(lambda t: _store_word_stats(t, words), "triple_kinds array<bigint>, pair_kinds array<bigint>, word_kinds array<bigint>, pairs bigint").collect())
