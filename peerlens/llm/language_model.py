@@ -272,7 +272,14 @@ def _summed(table: pa.Table, column: str) -> list[int]:
 
 def pair_range(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Pairs are dealt by a hash of both words, since a common word may begin a third of them."""
-    return ((mixed(keys) >> U64(32)) * U64(ranges) >> U64(32)).astype(np.int64)
+    return ((mixed(keys) >> U64(32)) * U64(ranges) >> U64(32)).astype(np.min_scalar_type(ranges))
+
+
+def by_range(where: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range that occurs, with the places where it does."""
+    order = np.argsort(where, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(where[order])) + 1) if len(where) else []:
+        yield int(where[own[0]]), own
 
 
 def _store_pairs(table: pa.Table, words: Words) -> pa.Table:
@@ -332,39 +339,42 @@ class LanguageModel:
     def size(self) -> int:
         return int(self.words.offsets[-1])
 
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """How many words each pair follows in training, or how many texts it begins."""
-        out, where = np.zeros(len(keys), np.int64), pair_range(keys, self.ranges)
-        for k in np.unique(where):
-            own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"pairs-{k}")
-            if len(known):
-                place = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-                out[own] = np.where(known[place] == keys[own], stored_counts(self.words.folder, "pair_counts", k, place), 0)
-        return out
-
-    def triple_stats(self, pairs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each triple came in training, and of its first two words how many triples they begin, different ones, and those that come once and twice."""
-        counts, stats, where = np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64), pair_range(pairs, self.ranges)
-        for k in np.unique(where):
-            own, known = np.flatnonzero(where == k), mapped(self.words.folder, f"pairs-{k}")
-            if len(known):
-                place = np.minimum(np.searchsorted(known, pairs[own]), len(known) - 1)
-                found = known[place] == pairs[own]
-                own, place = own[found], place[found]
-                runs, following = (mapped(self.words.folder, f"{name}-{k}") for name in ("runs", "triples"))
-                start, end = runs[place].astype(np.int64), runs[place + 1].astype(np.int64)
-                at = find_in_runs(following, start, end, words[own])
-                counts[own[at >= 0]] = stored_counts(self.words.folder, "triple_counts", k, at[at >= 0])
-                stats[own, 1] = end - start
-                long = end - start > SHORT_RUN
-                figures = np.searchsorted(mapped(self.words.folder, f"long-{k}"), place[long])
-                stats[own[long]] = np.insert(mapped(self.words.folder, f"long_stats-{k}")[figures].astype(np.int64), 1, (end - start)[long], axis=1)
-                own, start, end = own[~long], start[~long], end[~long]
-                for step in range(SHORT_RUN):
-                    own, start, end = (x[start + step < end] for x in (own, start, end))
-                    count = stored_counts(self.words.folder, "triple_counts", k, start + step)
-                    stats[own] += np.column_stack([count, 0 * count, count == 1, count == 2])
-        return counts, stats
+    def pair_stats(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What training says of each pair: how many words it follows, or how many texts it begins; its range; where its run of triples begins there;
+        and how many triples begin with it, different ones, and those that come once and twice."""
+        counts, starts, stats, where = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64), np.zeros((len(keys), 4), np.int64), pair_range(keys, self.ranges)
+        for k, own in by_range(where):
+            known, runs = (mapped(self.words.folder, f"{name}-{k}") for name in ("pairs", "runs"))
+            if not len(known):
+                continue
+            place = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
+            found = known[place] == keys[own]
+            own, place = own[found], place[found]
+            counts[own] = stored_counts(self.words.folder, "pair_counts", k, place)
+            followed = place < len(runs) - 1
+            own, place = own[followed], place[followed]
+            start = starts[own] = runs[place].astype(np.int64)
+            end = runs[place + 1].astype(np.int64)
+            stats[own, 1] = end - start
+            long = end - start > SHORT_RUN
+            figures = np.searchsorted(mapped(self.words.folder, f"long-{k}"), place[long].astype(np.uint32))
+            stats[own[long][:, None], [0, 2, 3]] = mapped(self.words.folder, f"long_stats-{k}")[figures]
+            own, start, end = own[~long], start[~long], end[~long]
+            for step in range(SHORT_RUN):
+                inside = start + step < end
+                own, start, end = own[inside], start[inside], end[inside]
+                count = stored_counts(self.words.folder, "triple_counts", k, start + step)
+                for column, more in ((0, count), (2, count == 1), (3, count == 2)):
+                    stats[own, column] += more
+        return counts, where, starts, stats
+
+    def triple_counts(self, where: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word came in training after a pair with this range and run."""
+        counts = np.zeros(len(words), np.int64)
+        for k, own in by_range(where):
+            at = find_in_runs(mapped(self.words.folder, f"triples-{k}"), starts[own], starts[own] + lengths[own], words[own])
+            counts[own[at >= 0]] = stored_counts(self.words.folder, "triple_counts", k, at[at >= 0])
+        return counts
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text: tokens, known tokens, the add-one-half word score and the model's score."""
@@ -381,27 +391,26 @@ class LanguageModel:
         begun = np.maximum(1, stats[:, 0])
         left = np.where(stats[:, 0] > 0, (np.column_stack([stats[:, 2:4], stats[:, 1] - stats[:, 2] - stats[:, 3]]) @ self.pair_discounts[1:]) / begun, 1.0)
 
-        before, first = two_contexts(inverse, bounds)
-        second = inverse
-        pairs, pair = np.unique((first.astype(U64) << U64(32)) | second.astype(U64), return_inverse=True)
+        pairs, pair = np.unique((contexts(inverse, bounds).astype(U64) << U64(32)) | inverse.astype(U64), return_inverse=True)
         first, second = (pairs >> U64(32)).astype(np.int64), (pairs & LOW).astype(np.int64)
-        both = known[first] & known[second]
-        together = np.zeros(len(pairs), np.int64)
-        together[both] = self.pair_counts(pair_keys(numbers[first[both]], numbers[second[both]], numbers[np.searchsorted(distinct, END)])) if both.any() else 0
-        chance = np.maximum(0, together - self.pair_discounts[np.minimum(together, 3)]) / begun[first] + left[first] * alone[second]
-
-        # A triple is the word before a pair, and the pair's place. Words unknown in training are in no stored triple.
-        triples, triple = np.unique((before.astype(U64) << U64(32)) | pair.astype(U64), return_inverse=True)
-        before, pair = (triples >> U64(32)).astype(np.int64), (triples & LOW).astype(np.int64)
-        chance, first, second = chance[pair], first[pair], second[pair]
-        both = np.flatnonzero(known[before] & known[first])
-        together, of_pair = self.triple_stats((numbers[before[both]].astype(U64) << U64(32)) | numbers[first[both]].astype(U64), np.where(known[second[both]], numbers[second[both]], int(LOW)))
-        begun = of_pair[:, 0] > 0
-        both, together, of_pair = both[begun], together[begun], of_pair[begun]
+        both = np.flatnonzero(known[first] & known[second])
+        together, where, starts, of_pair = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64), np.zeros((len(pairs), 4), np.int64)
+        if len(both):
+            keys = pair_keys(numbers[first[both]], numbers[second[both]], numbers[np.searchsorted(distinct, END)])
+            together[both], where[both], starts[both], of_pair[both] = self.pair_stats(keys)
+        chance = (np.maximum(0, together - self.pair_discounts[np.minimum(together, 3)]) / begun[first] + left[first] * alone[second])[pair]
+
+        # The pair before a token is that of the token before it. A text's first token has none.
+        before = np.roll(pair, 1)
+        third = of_pair[before, 0] > 0
+        third[bounds[:-1]] = False
+        third = np.flatnonzero(third)
+        before = before[third]
         left = np.column_stack([of_pair[:, 2:4], of_pair[:, 1] - of_pair[:, 2] - of_pair[:, 3]]) @ self.triple_discounts[1:]
-        chance[both] = (np.maximum(0, together - self.triple_discounts[np.minimum(together, 3)]) + left * chance[both]) / of_pair[:, 0]
+        together = self.triple_counts(where[before].astype(np.min_scalar_type(self.ranges)), starts[before], of_pair[before, 1], numbers[inverse[third]])
+        chance[third] = (np.maximum(0, together - self.triple_discounts[np.minimum(together, 3)]) + left[before] * chance[third]) / of_pair[before, 0]
         summed = lambda x: np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x[:0]
-        return [np.diff(bounds), summed(known[inverse].astype(np.int64)), summed(base[inverse]), summed(np.log10(chance)[triple])]
+        return [np.diff(bounds), summed(known[inverse].astype(np.int64)), summed(base[inverse]), summed(np.log10(chance))]
 
 
 def train_language_model(texts: DataFrame) -> LanguageModel:
