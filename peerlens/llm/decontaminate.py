@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ WINDOW = 10
 SHARD_BYTES = 8 << 20
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 PASS_BYTES = 16 << 20
+#: Places of item suffixes that are looked at together. In repetitive texts most of them lie inside longer matches.
+SLICE_PLACES = 1 << 20
 SPANS = "array<struct<doc_word:bigint,n_words:bigint,item_id:string,item_word:bigint>>"
 
 
@@ -90,13 +93,16 @@ def verbatim_matches(words: np.ndarray, items: np.ndarray, item_ends: np.ndarray
     lengths = np.minimum(item_ends[starts] - starts, window)
     order = suffix_array(words, window)
     low, high = (search(words, order, items, starts, lengths, after) for after in (False, True))
-    counts = high - low
-    item = np.repeat(starts, counts)
-    place = order[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-    size = np.repeat(lengths, counts)
-    # A match that begins one word earlier in both texts holds this one.
-    new = first[item] | (place == 0) | (words[place - 1] != items[item - 1])
-    item, place, size = item[new], place[new], size[new]
+    ends = np.cumsum(high - low)
+    found = [(none, none, none)]
+    for begin in range(0, int(ends[-1]), SLICE_PLACES):
+        number = np.arange(begin, min(begin + SLICE_PLACES, ends[-1]))
+        suffix = np.searchsorted(ends, number, "right")
+        item, place = starts[suffix], order[high[suffix] - ends[suffix] + number]
+        # A match that begins one word earlier in both texts holds this one.
+        new = first[item] | (place == 0) | (words[place - 1] != items[item - 1])
+        found.append((item[new], place[new], lengths[suffix[new]]))
+    item, place, size = map(np.concatenate, zip(*found))
     growing = np.arange(len(item))
     while len(growing):
         i, p = item[growing] + size[growing], place[growing] + size[growing]
@@ -107,6 +113,18 @@ def verbatim_matches(words: np.ndarray, items: np.ndarray, item_ends: np.ndarray
     return place, item, size
 
 
+def _sliced(benchmark: DataFrame) -> tuple[DataFrame, int]:
+    """The items that have a text, and the number of slices of bounded size to send them in."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    return items, (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
+
+
+def _sent(items: DataFrame, slices: int, k: int) -> Broadcast:
+    """Ids, words and bounds of the items of a slice, for all tasks."""
+    part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).toArrow().combine_chunks()
+    return items.sparkSession.sparkContext.broadcast((part.column("item_id").to_pylist(), *hash_words(part.column("text"), byte_values(NOT_ALPHANUMERIC))))
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """For each row its id, ``n_words`` and ``passages``: where it repeats benchmark items, word for word.
 
@@ -115,9 +133,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
     pass over the documents. What the passes find is merged by a stored number of each row, as ids may be null or repeated.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = size // PASS_BYTES + 1
+    items, slices = _sliced(benchmark)
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col("text").cast("string").alias("text"))
     if slices > 1:
         checkpoint_root(spark)
@@ -125,9 +141,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words bigint, passages {SPANS}"
     found = None
     for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).toArrow().combine_chunks()
-        hashes, bounds = hash_words(part.column("text"), byte_values(NOT_ALPHANUMERIC))
-        known = spark.sparkContext.broadcast((part.column("item_id").to_pylist(), hashes, bounds))
+        known = _sent(items, slices, k)
         own = texts.mapInArrow(lambda batches, known=known: _passages(batches, *known.value, window), schema)
         found = own if found is None else found.union(own)
     if slices > 1:
@@ -135,25 +149,28 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
     return found.withColumnRenamed("doc_id", id_column)
 
 
+def shard_matches(texts: pa.Array, items: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Words of each text, and of each match its text, its first word there, its first of all item words, and its length."""
+    hashes, ends = hash_words(texts, byte_values(NOT_ALPHANUMERIC))
+    lengths = np.diff(ends)
+    # One zero after each text keeps matches inside it.
+    words = np.zeros(len(hashes) + len(lengths), U64)
+    words[np.arange(len(hashes)) + np.repeat(np.arange(len(lengths)), lengths)] = hashes
+    place, item, size = verbatim_matches(words, items, np.repeat(bounds[1:], np.diff(bounds)), window)
+    begins = ends[:-1] + np.arange(len(lengths))
+    text = np.searchsorted(begins, place, "right") - 1
+    return lengths, text, place - begins[text], item, size
+
+
 def _passages(batches: Iterator[pa.RecordBatch], ids: list, items: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
-    values = byte_values(NOT_ALPHANUMERIC)
     item_of = np.repeat(np.arange(len(ids)), np.diff(bounds))
-    item_ends = bounds[1:][item_of]
     for batch in batches:
         for shard in by_size(batch, "text", SHARD_BYTES):
-            hashes, ends = hash_words(shard.column("text"), values)
-            lengths = np.diff(ends)
-            # One zero after each document keeps matches inside it.
-            words = np.zeros(len(hashes) + len(lengths), U64)
-            document = np.repeat(np.arange(len(lengths)), lengths)
-            words[np.arange(len(hashes)) + document] = hashes
-            place, item, size = verbatim_matches(words, items, item_ends, window)
-            begins = ends[:-1] + np.arange(len(lengths))
-            doc = np.searchsorted(begins, place, "right") - 1
+            lengths, doc, place, item, size = shard_matches(shard.column("text"), items, bounds, window)
             rank = np.lexsort((item, place, doc))
             doc, place, item, size = doc[rank], place[rank], item[rank], size[rank]
             spans = pa.StructArray.from_arrays(
-                [pa.array(place - begins[doc]), pa.array(size), pa.array([ids[i] for i in item_of[item]], pa.string()), pa.array(item - bounds[item_of[item]])],
+                [pa.array(place), pa.array(size), pa.array([ids[i] for i in item_of[item]], pa.string()), pa.array(item - bounds[item_of[item]])],
                 ["doc_word", "n_words", "item_id", "item_word"])
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(lengths) + 1)), pa.int32()), spans)
             yield pa.RecordBatch.from_arrays([shard.column("doc_id"), pa.array(lengths), lists], ["doc_id", "n_words", "passages"])
@@ -170,11 +187,20 @@ def words_covered(passages: str) -> F.Column:
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents, with their own columns, that repeat no window of any benchmark item.
 
-    Rows of one ``doc_id`` stay or go together. Rows without an id stay, whatever they hold.
+    Each row is judged by its own text, whether its id is null, repeated or neither. Nothing is shuffled.
     """
-    found = find_benchmark_passages(documents, benchmark, window=window)
-    hit = found.where(F.size("passages") > 0).select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
+    def clean(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
+        _, items, bounds = known.value
+        for batch in batches:
+            for shard in by_size(batch, "text", SHARD_BYTES):
+                kept = np.ones(shard.num_rows, bool)
+                kept[shard_matches(shard.column("text"), items, bounds, window)[1]] = False
+                yield shard.filter(pa.array(kept))
+
+    items, slices = _sliced(benchmark)
+    for k in range(slices):
+        documents = documents.mapInArrow(lambda batches, known=_sent(items, slices, k): clean(batches, known), documents.schema)
+    return documents
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -64,6 +64,27 @@ def test_counts_match_a_plain_search(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {k for k, v in got.items() if not v[4]}
 
 
+def test_rows_are_removed_by_their_own_text(spark, monkeypatch):
+    passage, other = (" ".join(f"{letter}{i}" for i in range(12)) for letter in "pq")
+    benchmark = spark.createDataFrame([("1", passage), ("2", other)], "item_id string, text string")
+    rows = [(None, f"x {passage} y"), (None, "clean"), (1, f"{other}."), (1, "clean too"), (1, "clean too"), (2, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = sorted((r for r in rows if "p1" not in (r[1] or "") and "q1" not in (r[1] or "")), key=repr)
+    for size in (decontaminate.PASS_BYTES, 20):  # one slice of the benchmark, and several
+        monkeypatch.setattr(decontaminate, "PASS_BYTES", size)
+        assert sorted(map(tuple, remove_contaminated(documents, benchmark).collect()), key=repr) == clean
+
+
+def test_repetitive_texts_are_searched_in_slices(monkeypatch):
+    words, items = np.array([7] * 300 + [0, 7, 7, 8] + [7] * 20 + [0], np.uint64), np.array([7] * 30 + [8] + [7] * 15, np.uint64)
+    ends = np.repeat([31, 46], [31, 15])
+    whole = [sorted(zip(*decontaminate.verbatim_matches(words, items, ends, 10)))]
+    for size in (1, 7, 1000):
+        monkeypatch.setattr(decontaminate, "SLICE_PLACES", size)
+        whole.append(sorted(zip(*decontaminate.verbatim_matches(words, items, ends, 10))))
+    assert whole[0] and all(x == whole[0] for x in whole)
+
+
 def test_whole_table(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = lambda t, *c: [tuple(r) for r in spark.read.parquet(os.path.join(folder, f"{t}.parquet")).select(*c).collect()]
