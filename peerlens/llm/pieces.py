@@ -1,7 +1,8 @@
 """Encodes texts as the pieces of a SentencePiece model, and decodes them again.
 
-Spaces are marks that begin words, and no piece reaches from one marked word into the next, so each distinct word of
-many texts is encoded once. The distinct words are sorted, which makes them the leaves of a trie in depth-first order.
+Texts are cut into words wherever two characters meet that no piece has side by side, such as before the marks that
+stand for spaces. Each distinct word of many texts is encoded once, and its pieces are kept for the texts that follow.
+New words are sorted, which makes them the leaves of a trie in depth-first order.
 A forward pass along a word keeps for every prefix the last piece of its encoding. It depends on nothing that follows,
 so a word starts from the state at the prefix that it shares with the one before.
 
@@ -27,11 +28,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens.llm.text import buffers, by_size, hash_spans
+from peerlens.llm.text import U64, buffers, by_size, hash_spans
 from peerlens.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+#: Words and pieces that are kept from earlier texts, 12 and 4 bytes each.
+KEPT = 3_000_000
 #: Words whose ids are held as Python numbers, and pairs of pieces for which a pass remembers whether they fit.
 WORDS_AT_ONCE, KNOWN_PAIRS = 10_000, 50_000
 MARK = "▁"
@@ -60,9 +63,14 @@ class PieceModel:
                 self.halves[piece], self.rank[piece] = halves, rank
         #: Lengths of the pieces that end with the same two characters, longest first.
         self.lengths = {end: sorted({len(x) for x in own}, reverse=True) for end, own in groupby(sorted(self.rank, key=lambda x: x[-2:]), lambda x: x[-2:])}
-        #: ASCII characters that are in no longer piece; they part words as spaces do.
-        inside = set("".join(self.rank))
-        self.lone = np.array([b < 128 and chr(b) not in inside for b in range(256)])
+        #: Whether a word ends between two bytes: no piece has them side by side, and the second begins a character.
+        self.parts = np.ones((256, 256), bool)
+        self.parts[:, 0x80:0xC0] = False
+        for piece in self.rank:
+            own = piece.encode()
+            self.parts[list(own[:-1]), list(own[1:])] = False
+        #: Hashes of words that were encoded before, in order, and their pieces.
+        self.kept = np.empty(0, U64), pa.array([], pa.list_(pa.int32()))
 
     def fit(self, left: str, right: str) -> bool:
         """Whether joining best neighbours first leaves these two pieces side by side.
@@ -115,28 +123,38 @@ class PieceModel:
                 end -= len(piece)
             yield ids[::-1]
 
+    def _encode_distinct(self, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> pa.ListArray:
+        """Pieces of the words from ``starts`` to ``ends``; their hashes are ``keys``, in order."""
+        known, pieces = self.kept
+        place = np.searchsorted(known, keys)
+        new = np.flatnonzero((place == len(known)) | (np.append(known, U64(0))[place] != keys))
+        words = [data[a:b].tobytes().decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+        order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+        ids = self.encode_words([words[i] for i in order])
+        # Lists of Python numbers take much more memory than their arrays, so few are held at a time.
+        fresh = [pa.array(islice(ids, WORDS_AT_ONCE), pa.list_(pa.int32())) for _ in range(0, len(order), WORDS_AT_ONCE)]
+        place[new[order]] = len(known) + np.arange(len(order))
+        every = pa.concat_arrays([pieces, *fresh])
+        encoded = every.take(pa.array(place))
+        if len(new) and len(every) + len(every.values) <= KEPT:
+            both = np.concatenate([known, keys[new]])
+            sorting = np.argsort(both, kind="stable")
+            self.kept = both[sorting], every.take(pa.array(np.append(np.arange(len(known)), place[new])[sorting]))
+        elif len(new) and len(encoded) + len(encoded.values) <= KEPT:
+            self.kept = keys, encoded
+        return encoded
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Lists of piece ids."""
         filled = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
         data, offsets = buffers(filled)
-        space = data == 32
-        begins = space.copy()
-        begins[1:] &= ~space[:-1]
-        lone = self.lone[data]
-        begins |= lone
-        begins[1:] |= lone[:-1]
+        begins = np.ones(len(data), bool)
+        begins[1:] = self.parts[data[:-1], data[1:]]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
-        _, first, word = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
-        ends, raw = np.append(starts[1:], len(data)), data.tobytes()
-        distinct = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        order = sorted(range(len(distinct)), key=distinct.__getitem__)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        ids = self.encode_words([distinct[i] for i in order])
-        # Lists of Python numbers take much more memory than their arrays, so few are held at a time.
-        encoded = pa.concat_arrays([pa.array(islice(ids, WORDS_AT_ONCE), pa.list_(pa.int32())) for _ in range(0, len(order) + 1, WORDS_AT_ONCE)])
-        pieces = encoded.take(pa.array(place[word])) if len(word) else encoded
+        keys, first, word = np.unique(hash_spans(data, starts), return_index=True, return_inverse=True)
+        encoded = self._encode_distinct(keys, starts[first], np.append(starts[1:], len(data))[first], data)
+        pieces = encoded.take(pa.array(word))
         counts = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))]).astype(np.int32)
         bounds = pa.array(counts[np.searchsorted(starts, offsets)], pa.int32(), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
         return pa.ListArray.from_arrays(bounds, pieces.flatten())

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import sentencepiece
 
-from peerlens.llm.pieces import MARK, document_pieces, encode_pieces, read_model
+from peerlens.llm.pieces import MARK, PieceModel, document_pieces, encode_pieces, read_model
 
 ODD = [None, "", " ", "  a  b ", "a\nb\n\n c", "\t\tx\r\n", "a" * 3000, "<s> hi</s> <0x0A>", "ﬁ ½ ① 中文字 😀👍🏽", "\x00\x01é", "https://x.com/a?b=c&d=1234567890", "    def f(x):\n        return x"]
 
@@ -30,3 +31,13 @@ def test_whole_table(spark, data_root):
     assert len(rows) == len(texts)
     for r in rows:
         assert r.decoded == texts[r.doc_id] and r.pieces == library.encode(texts[r.doc_id]) and r.n_pieces == len(r.pieces)
+
+
+def test_words_of_earlier_texts_are_not_encoded_again(monkeypatch):
+    model, encoded, plain = PieceModel(read_model()), [], PieceModel.encode_words
+    monkeypatch.setattr(PieceModel, "encode_words", lambda self, words: encoded.extend(words) or plain(self, words))
+    first = model.encode(pa.array(["one word and another"])).to_pylist()
+    seen = len(encoded)
+    again = model.encode(pa.array(["one word and another", "another word"])).to_pylist()
+    assert seen and len(encoded) == seen and again[0] == first[0]
+    assert model.decode(pa.array([again[1]], pa.list_(pa.int32()))).to_pylist() == ["another word"]
