@@ -36,7 +36,11 @@ BANDS, BAND_ROWS = 45, 6
 #: Bytes of shingle hashes in a block. A larger set has a block of its own.
 BLOCK_BYTES = 8 << 20
 DEALS = 3
+#: Two nodes of this level have up to 64 sets each, whose bitmaps are compared at once.
+LEAF_LEVEL = 6
 CHUNK_BYTES = 4 << 20
+#: Rows of two or three numbers that are sent to all tasks at once; they pass through the driver's memory.
+BROADCAST_ROWS = 200_000
 
 
 def distinct_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +119,14 @@ class SignatureTree:
             self.levels.append((np.bitwise_or.reduceat(nodes, pairs), np.minimum.reduceat(least, pairs),
                                 np.maximum.reduceat(most, pairs), np.maximum.reduceat(hidden, pairs)))
 
-    def may_link(self, level: int, a: int, b: int, percent: int) -> bool:
-        """Whether some set below node a can overlap enough with some set below node b."""
+    def may_link(self, level: int, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """For each node of ``a`` and each of ``b``, whether some sets below them can overlap enough."""
         nodes, least, most, hidden = self.levels[level]
-        common = int(np.bitwise_count(nodes[a] & nodes[b]).sum()) + min(hidden[a], hidden[b])
-        common = min(common, most[a], most[b])
-        return (100 + percent) * common >= percent * (max(least[a], common) + max(least[b], common))
+        common = np.minimum.outer(hidden[a], hidden[b])
+        for one, two in zip(nodes[a].T, nodes[b].T):
+            common += np.bitwise_count(one[:, None] & two)
+        common = np.minimum(common, np.minimum.outer(most[a], most[b]))
+        return (100 + percent) * common >= percent * (np.maximum(least[a][:, None], common) + np.maximum(least[b], common))
 
 
 def link_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
@@ -131,17 +137,23 @@ def link_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.nd
     pending = [(len(tree.levels) - 1, 0, 0)]
     while pending:
         level, a, b = pending.pop()
-        one, two = cluster[a << level : (a + 1) << level], cluster[b << level : (b + 1) << level]
-        if (one == two[0]).all() and (two == two[0]).all() or a != b and not tree.may_link(level, a, b, percent):
+        one, two = np.arange(a << level, min((a + 1) << level, len(sets))), np.arange(b << level, min((b + 1) << level, len(sets)))
+        if (cluster[one] == cluster[two[0]]).all() and (cluster[two] == cluster[two[0]]).all():
             continue
-        if level:
+        if a != b and not tree.may_link(level, np.array([a]), np.array([b]), percent)[0, 0]:
+            continue
+        if level > LEAF_LEVEL:
             last = len(tree.levels[level - 1][0])
             pairs = [(level - 1, x, y) for x in (2 * a, 2 * a + 1) for y in (2 * b, 2 * b + 1) if max(x, y) < last and (a != b or x <= y)]
             pending += sorted(pairs, key=lambda p: p[1] == p[2])  # those on the diagonal are taken first
-        elif a != b:
-            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-                cluster[cluster == two[0]] = one[0]
+            continue
+        may = tree.may_link(0, one, two, percent) & (one[:, None] < two)
+        for i, row in zip(one, may):
+            for j in two[row & (cluster[two] != cluster[i])]:
+                if cluster[i] != cluster[j]:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        cluster[cluster == cluster[j]] = cluster[i]
     out = np.empty(len(order), np.int64)
     out[order] = cluster
     return out
@@ -207,7 +219,7 @@ def similar_components(documents: DataFrame, id_column: str = "doc_id", n: int =
     candidates = membership_components(members, "set", ["hub"]).withColumnRenamed("component_id", "candidates")
 
     chosen = signed.where("id is not null").join(candidates, "set").groupBy("set", "candidates").agg(F.min("id").alias("id")).checkpoint()
-    if chosen.count() <= 1_000_000:  # of three numbers each
+    if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     size = F.octet_length("shingles").cast("bigint").alias("size")
     sets = (texts.join(chosen, "id").mapInArrow(lambda b: _sets(b, n), "set bigint, candidates bigint, shingles binary")

@@ -85,3 +85,13 @@ def test_one_document_of_each_component_stays(spark):
     assert kept.columns == df.columns
     assert {r.doc_id for r in kept.collect()} == {2, 9, 8, None, 7}
     assert similar_components(df.limit(0)).count() == 0
+
+
+def test_unlinked_sets_are_compared_many_at_once(monkeypatch):
+    calls, plain_may_link = [], similarity.SignatureTree.may_link
+    monkeypatch.setattr(similarity.SignatureTree, "may_link", lambda *args: calls.append(1) or plain_may_link(*args))
+    random_numbers = np.random.default_rng(5)
+    base = random_numbers.integers(0, 1 << 62, 120).astype(np.uint64)
+    sets = [np.unique(np.append(base[random_numbers.random(120) < 0.75], random_numbers.integers(0, 1 << 62, 30).astype(np.uint64))) for _ in range(400)]
+    assert len(set(link_sets(sets, np.arange(400), 85))) == 400
+    assert len(calls) < 400
