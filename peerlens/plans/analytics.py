@@ -212,12 +212,14 @@ def age_scoring_curve(stg_seasons: DataFrame, stg_players: DataFrame) -> DataFra
     """Scoring rate by age at season end (season year minus birth year)."""
     births = (stg_players.where(F.col("birth_date").isNotNull()).groupBy("player_id")
               .agg(F.year(F.min("birth_date")).alias("_birth_year")))
-    lines = stg_seasons.where(F.col("season_year").isNotNull()).join(births, "player_id", "inner")
-    return lines.groupBy((F.col("season_year") - F.col("_birth_year")).cast("int").alias("age")).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("player_id").alias("n_players"),
-        F.sum("games_played").cast("long").alias("games"),
-        F.sum("points").cast("long").alias("points"),
+    # A player has one age in each season, so an age has as many players as it has player-seasons.
+    seasons = stg_seasons.where(F.col("season_year").isNotNull()).groupBy("player_id", "season_year").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("games_played").alias("_games"), F.sum("points").alias("_points"))
+    return seasons.join(births, "player_id").groupBy((F.col("season_year") - F.col("_birth_year")).cast("int").alias("age")).agg(
+        F.sum("_lines").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_players"),
+        F.sum("_games").cast("long").alias("games"),
+        F.sum("_points").cast("long").alias("points"),
     ).withColumn("points_per_game", (F.col("points") / F.col("games")).cast("double"))
 
 
