@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -25,18 +24,13 @@ def store_table(
     spark = df.sparkSession
     root = warehouse_dir.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
-    # A global sort samples its input before sorting it; keeping the input
-    # avoids computing the whole upstream plan twice.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK) if sort_by else df
-    try:
-        out = source.orderBy(*sort_by) if sort_by else source
-        (out.write.mode("overwrite")
-            .option("path", f"{root}/{layer}/{name}")
-            .format("parquet")
-            .saveAsTable(f"{layer}.{name}"))
-    finally:
-        if sort_by:
-            source.unpersist()
+    # A global sort samples its input before sorting it. Both passes read the
+    # input's last shuffle, so a stored copy of all rows would only cost disk.
+    out = df.orderBy(*sort_by) if sort_by else df
+    (out.write.mode("overwrite")
+        .option("path", f"{root}/{layer}/{name}")
+        .format("parquet")
+        .saveAsTable(f"{layer}.{name}"))
     return spark.table(f"{layer}.{name}")
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fixtures import PROFILES, SEASON_LINES, TEAMS_ROWS, tables
 from peerlens.plans.models import Models
@@ -154,3 +155,10 @@ def test_heavily_copied_line_takes_its_change_once(spark):
     enriched = m.int_player_season_enriched
     assert sorted(fact.select("team_abbr", "headshot_url").collect(), key=repr) == sorted(
         enriched.where("player_id = 1").select("team_abbr", "headshot_url").collect(), key=repr)
+
+
+def test_season_fact_stores_no_lines_on_its_way(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: stored.append(df.columns) or df)
+    fact = _models(spark).fct_player_season_stats
+    assert fact.count() == 8 and stored == []
