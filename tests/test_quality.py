@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from fixtures import tables
 from peerlens.plans.build import run_build
 from peerlens.plans.models import Models
@@ -21,6 +23,13 @@ def test_clean_fixture_passes_every_check(spark):
     assert failing == []
 
 
+def test_checks_store_no_whole_rows(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: stored.append(df.columns) or df)
+    assert data_quality_report(Models(Inputs(spark, "unused", overrides=tables(spark)), 1)).count() == 57
+    assert stored == []
+
+
 def test_seeded_violations_are_reported(spark):
     t = tables(spark)
     # Invented dirty rows: a repeated id with a NULL name, and an unknown conference.
