@@ -60,6 +60,11 @@ def test_large_rosters_are_counted_without_pairs(spark):
         assert got == expected, bound
 
 
+def test_large_rosters_are_not_stored_for_each_signature(spark):
+    counts = teammate_counts(_staged(spark), small_roster=1)
+    assert "bitmap" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_long_chain_of_rosters_is_one_component_in_few_rounds(spark, monkeypatch):
     # Invented chain: player n shares one team-season with player n + 1.
     lines = [(p, k, "CHAIN") for k in range(1500) for p in (k + 1, k + 2)]
