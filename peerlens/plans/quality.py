@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.functions.columns import SCORING_TITLE_AWARD
-from peerlens.operators.ranking import broadcast_if_small
+from peerlens.operators.ranking import broadcast_if_small, join_on_keys
 
 
 @dataclass(frozen=True)
@@ -104,6 +104,12 @@ def data_quality_report(models) -> DataFrame:
 # --- investigations -------------------------------------------------------------
 
 
+def _with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows whose key comes more than once. Only keys are held in memory to find them, and most rows are left out by that."""
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(*key)
+    return join_on_keys(rows, broadcast_if_small(repeated), key, "left_semi")
+
+
 def season_grain_duplicates(stg_seasons: DataFrame) -> DataFrame:
     """Player-seasons with more than one staged line: lines, distinct teams, exact copies."""
     copies = stg_seasons.groupBy(*stg_seasons.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -147,7 +153,9 @@ def points_consistency_check(stg_seasons: DataFrame) -> DataFrame:
 
 def exact_duplicate_season_rows(raw_seasons: DataFrame) -> DataFrame:
     """Raw lines loaded more than once, identical in every column (NULL equal to NULL)."""
-    return (raw_seasons.groupBy(*raw_seasons.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Equal lines have equal hashes; lines that only share a hash are told apart by their columns.
+    hashed = raw_seasons.withColumn("_hash", F.xxhash64(*raw_seasons.columns))
+    return (_with_repeated_key(hashed, "_hash").groupBy(*raw_seasons.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from fixtures import tables
 from peerlens.plans.build import run_build
 from peerlens.plans.models import Models
-from peerlens.plans.quality import CHECKS, data_quality_report
-from peerlens.schemas import RAW_PLAYERS, TEAMS
+from peerlens.plans.quality import CHECKS, data_quality_report, exact_duplicate_season_rows
+from peerlens.schemas import RAW_PLAYERS, RAW_SEASON_STATS, TEAMS
 from peerlens.sources.tables import Inputs
 
 
@@ -55,3 +55,19 @@ def test_build_skips_dependants_of_a_failed_model(spark, tmp_path):
     assert status["int_player_season_enriched"][0] == "skipped"
     assert status["int_player_award_counts"][0] == "built"
     assert status["dim_players"] == ("built", 4)
+
+
+def _lines(spark, keys):
+    # Invented lines: (player, season, team).
+    return spark.createDataFrame([(p, None, "C", s, t, 1, 0, 0, 0, None, 0, 0, 0, 0, 0, 0, None) for p, s, t in keys], RAW_SEASON_STATS)
+
+
+def _groups_only_repeats(df):
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return 0 <= plan.index("Aggregate") < plan.find("LeftSemi")
+
+
+def test_only_lines_with_a_repeated_hash_are_grouped_whole(spark):
+    found = exact_duplicate_season_rows(_lines(spark, [(1, 20002001, "A"), (1, 20002001, "A"), (1, 20002001, None), (None, None, "B"), (None, None, "B"), (None, None, "B")]))
+    assert {(r.player_id, r.season, r.team_name): r.copies for r in found.collect()} == {(1, 20002001, "A"): 2, (None, None, "B"): 3}
+    assert _groups_only_repeats(found)
