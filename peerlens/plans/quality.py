@@ -112,7 +112,7 @@ def _with_repeated_key(rows: DataFrame, *key: str) -> DataFrame:
 
 def season_grain_duplicates(stg_seasons: DataFrame) -> DataFrame:
     """Player-seasons with more than one staged line: lines, distinct teams, exact copies."""
-    copies = stg_seasons.groupBy(*stg_seasons.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = _with_repeated_key(stg_seasons, "player_id", "season_year").groupBy(*stg_seasons.columns).agg(F.count(F.lit(1)).alias("_copies"))
     grouped = copies.groupBy("player_id", "season_year").agg(
         F.sum("_copies").cast("long").alias("n_rows"),
         F.countDistinct("team_name").alias("n_teams"),

@@ -7,7 +7,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from fixtures import tables
 from peerlens.plans.build import run_build
 from peerlens.plans.models import Models
-from peerlens.plans.quality import CHECKS, data_quality_report, exact_duplicate_season_rows
+from peerlens.plans.quality import CHECKS, data_quality_report, exact_duplicate_season_rows, season_grain_duplicates
+from peerlens.plans.staging import stg_player_season_stats
 from peerlens.schemas import RAW_PLAYERS, RAW_SEASON_STATS, TEAMS
 from peerlens.sources.tables import Inputs
 
@@ -71,3 +72,10 @@ def test_only_lines_with_a_repeated_hash_are_grouped_whole(spark):
     found = exact_duplicate_season_rows(_lines(spark, [(1, 20002001, "A"), (1, 20002001, "A"), (1, 20002001, None), (None, None, "B"), (None, None, "B"), (None, None, "B")]))
     assert {(r.player_id, r.season, r.team_name): r.copies for r in found.collect()} == {(1, 20002001, "A"): 2, (None, None, "B"): 3}
     assert _groups_only_repeats(found)
+
+
+def test_only_repeated_player_seasons_are_grouped_whole(spark):
+    lines = _lines(spark, [(1, 20002001, "A"), (1, 20002001, "A"), (1, 20002001, None), (1, 20012002, "A"), (2, None, "B"), (2, None, "C"), (3, None, "B")])
+    found = season_grain_duplicates(stg_player_season_stats(lines))
+    assert {tuple(r) for r in found.collect()} == {(1, 2001, 3, 1, 1), (2, None, 2, 2, 0)}
+    assert _groups_only_repeats(found)
