@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.classic.dataframe import DataFrame
 
-from peerlens.operators.graph import membership_components
+from peerlens.operators.graph import large_group_components, membership_components
 from peerlens.plans.network import teammate_components, teammate_counts
 from peerlens.schemas import RAW_SEASON_STATS
 from peerlens.plans.staging import stg_player_season_stats
@@ -75,3 +75,14 @@ def test_a_long_chain_of_rosters_is_one_component_in_few_rounds(spark, monkeypat
     got = membership_components(edges, "player_id", ["season", "team"]).collect()
     assert len(got) == 1501 and {r.component_id for r in got} == {1}
     assert len(rounds) < 30
+
+
+def test_rounds_work_on_no_more_members_than_groups(spark, monkeypatch):
+    # Invented rosters: 300 players in three teams, two of which share a player.
+    lines = [(p, 1, "ABC"[p % 3]) for p in range(300)] + [(1, 1, "C")]
+    labels = []
+    kept = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *a: ("label" in df.columns and labels.append(df.count())) or kept(df, *a))
+    got = large_group_components(spark.createDataFrame(lines, "player_id long, season long, team string"), "player_id", ["season", "team"]).collect()
+    assert {r.player_id: r.component_id for r in got} == {p: (0, 1, 1)[p % 3] for p in range(300)}
+    assert labels and max(labels) <= 3
