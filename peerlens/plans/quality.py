@@ -65,14 +65,16 @@ CHECKS: list[Check] = _checks()
 def _suspects(df: DataFrame, checks: dict[int, Check]) -> DataFrame:
     """Values that may break a check, with its number: NULLs, values outside a list, and all values that should be unique.
 
-    Each row of the model is read once, whatever the number of checks.
+    Each row of the model is read once, whatever the number of checks. Rows that break none are left out by a filter of their own,
+    which Spark moves below the model's joins where the checked columns come from one side.
     """
-    found = []
+    suspects = {}
     for number, c in checks.items():
         value = F.col(c.column)
-        suspect = value.isNull() if c.kind == "nn" else value.isNotNull() & ~value.isin(*c.values) if c.kind == "av" else value.isNotNull()
-        found.append(F.when(suspect, F.struct(F.lit(number).alias("_check"), value.cast("string").alias("_value"))))
-    return df.select(F.inline(F.array_compact(F.array(*found))))
+        suspects[number] = value.isNull() if c.kind == "nn" else value.isNotNull() & ~value.isin(*c.values) if c.kind == "av" else value.isNotNull()
+    found = [F.when(suspect, F.struct(F.lit(number).alias("_check"), F.col(checks[number].column).cast("string").alias("_value")))
+             for number, suspect in suspects.items()]
+    return df.where(reduce(Column.__or__, suspects.values())).select(F.inline(F.array_compact(F.array(*found))))
 
 
 def _count_failures(suspects: DataFrame, checks: dict[int, Check]) -> DataFrame:

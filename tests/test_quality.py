@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.classic.dataframe import DataFrame
 
 from fixtures import tables
 from peerlens.plans.build import run_build
 from peerlens.plans.models import Models
-from peerlens.plans.quality import CHECKS, data_quality_report, exact_duplicate_season_rows, season_grain_duplicates
+from peerlens.plans.quality import CHECKS, _suspects, data_quality_report, exact_duplicate_season_rows, season_grain_duplicates
+from peerlens.plans.seasons import peer_benchmarks
 from peerlens.plans.staging import stg_player_season_stats
 from peerlens.schemas import RAW_PLAYERS, RAW_SEASON_STATS, TEAMS
 from peerlens.sources.tables import Inputs
@@ -31,6 +34,23 @@ def test_checks_store_no_whole_rows(spark, monkeypatch):
     assert stored == []
 
 
+def test_only_suspect_lines_are_joined(spark):
+    m = Models(Inputs(spark, "unused", overrides=tables(spark)), 1)
+    for name in ("int_player_season_enriched", "int_player_peer_benchmarks", "fct_player_season_stats"):
+        checks = {i: c for i, c in enumerate(CHECKS) if c.model == name}
+        plan = _suspects(m.get(name), checks)._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Join(?s:.*)Filter .*\bisnull\(", plan)
+
+
+def test_ranks_count_lines_once_for_each_profile_and_team(spark):
+    t = tables(spark)
+    t["raw_players"] = t["raw_players"].union(t["raw_players"].where("player_id = 1"))
+    t["teams"] = t["teams"].union(t["teams"].where("team_abbr = 'BET'"))
+    m = Models(Inputs(spark, "unused", overrides=t), 1)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(m.int_player_peer_benchmarks) == rows(peer_benchmarks(m.int_player_season_enriched))
+
+
 def test_seeded_violations_are_reported(spark):
     t = tables(spark)
     # Invented dirty rows: a repeated id with a NULL name, and an unknown conference.
