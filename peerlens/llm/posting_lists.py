@@ -9,6 +9,8 @@
    that are about as near.
 4. A query reads the lists of its nearest centroids: all whose distance is at most so many times that of the nearest. Their
    vectors are scored exactly.
+5. Before that, each query is compared with a part of the vectors. The best of these are results too, and no list gives a vector that
+   they all surpass. So a query gets about as many results from its lists however many they are.
 
 How many times is measured, since it depends on the data. Some queries are first compared with all vectors, and the ratio
 is the least that finds enough of their true neighbours. If no search for centroids is wide enough for that, the lists are made
@@ -47,6 +49,8 @@ WIDTH = 128
 #: Queries that are compared with all vectors to choose the ratio, and the share of their neighbours to find.
 TRIED_QUERIES, TARGET = 256, 0.96
 SEARCHED_ROWS = 1024
+#: Vectors that every query is compared with first: one in so many, and so many at most.
+ONE_IN, FIRST_ROWS = 8, 8192
 #: Queries for which a task remembers the score to reach, about.
 REMEMBERED_QUERIES = 1_000_000
 
@@ -145,15 +149,19 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return out
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], size: int, kind: str, lists_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Vectors with each of their lists."""
+def _dealt(batches: Iterator[pa.RecordBatch], size: int, kind: str, lists_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+           floors: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    """Vectors with each of their lists, and queries with the score that a result must reach."""
     for batch in batches:
         for first in range(0, batch.num_rows, SEARCHED_ROWS):
             part = batch.slice(first, SEARCHED_ROWS)
             rows = _matrix(part.column("vector"), size)
             at, lists = lists_of(rows)
             raw = pa.array([r.tobytes() for r in rows.astype(kind)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), part.column("id").take(pa.array(at)), raw.take(pa.array(at))], ["list", "id", "components"])
+            columns = {"list": pa.array(lists.astype(np.int32)), "id": part.column("id").take(pa.array(at)), "components": raw.take(pa.array(at))}
+            if floors:
+                columns["floor"] = pa.array(floors(part.column("id").to_numpy(), rows)[at])
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def levelled(rows: np.ndarray, longest: float | None) -> np.ndarray:
@@ -163,8 +171,9 @@ def levelled(rows: np.ndarray, longest: float | None) -> np.ndarray:
 
 
 def _packed(table: pa.Table) -> pa.Table:
-    ids, components = table.column("id").to_numpy(), b"".join(table.column("components").to_pylist())
-    return pa.table({"list": table.column("list")[:1], "ids": pa.array([ids.tobytes()], pa.binary()), "components": pa.array([components], pa.binary())})
+    """A list's rows as one, with the bytes of each column in a row."""
+    numbers = {f"{c}s": pa.array([table.column(c).to_numpy().tobytes()], pa.binary()) for c in ("id", "floor") if c in table.column_names}
+    return pa.table({"list": table.column("list")[:1], "components": pa.array([b"".join(table.column("components").to_pylist())], pa.binary()), **numbers})
 
 
 def best_rows(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -183,7 +192,7 @@ def best_rows(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries:
 
 
 def _best(batches: Iterator[pa.RecordBatch], k: int, size: int, kind: str) -> Iterator[pa.RecordBatch]:
-    """The best of a block for each query of a chunk, without those that k rows of an earlier block surpass."""
+    """The best of a block for each query of a chunk, without those below the query's floor or surpassed by k rows of an earlier block."""
     least: dict[int, float] = {}
     for batch in batches:
         if len(least) > REMEMBERED_QUERIES:
@@ -192,8 +201,8 @@ def _best(batches: Iterator[pa.RecordBatch], k: int, size: int, kind: str) -> It
             ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
             rows, queries = (np.frombuffer(row[c], kind).astype(float).reshape(-1, size) for c in ("components", "query_components"))
             best = []
-            for query_id, (at, scores) in zip(query_ids.tolist(), best_rows(ids, rows, query_ids, queries, k)):
-                bound = least.get(query_id, -np.inf)
+            for query_id, floor, (at, scores) in zip(query_ids.tolist(), np.frombuffer(row["floors"]), best_rows(ids, rows, query_ids, queries, k)):
+                bound = max(floor, least.get(query_id, -np.inf))
                 if len(at) == k:
                     least[query_id] = max(bound, scores[-1])
                 good = scores >= bound
@@ -201,6 +210,29 @@ def _best(batches: Iterator[pa.RecordBatch], k: int, size: int, kind: str) -> It
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*best)], ["query_id", "vec_id", "score"])
 
 
+class FirstRows:
+    """Some of the vectors, for a first comparison with every query."""
+
+    def __init__(self, table: pa.Table, size: int, k: int):
+        self.ids, self.rows, self.k = table.column("id").to_numpy(), _matrix(table.column("vector").combine_chunks(), size), k
+
+    def floors(self, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """For each query the score that k of the vectors reach."""
+        if not len(self.ids):
+            return np.full(len(query_ids), -np.inf)
+        return np.array([scores[-1] if len(scores) == self.k else -np.inf for _, scores in best_rows(self.ids, self.rows, query_ids, queries, self.k)])
+
+    def best(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The k best of the vectors for each query."""
+        for batch in batches:
+            for first in range(0, batch.num_rows if len(self.ids) else 0, SEARCHED_ROWS):
+                part = batch.slice(first, SEARCHED_ROWS)
+                query_ids = part.column("id").to_numpy()
+                found = [*best_rows(self.ids, self.rows, query_ids, _matrix(part.column("vector"), self.rows.shape[1]), self.k)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, [len(at) for at, _ in found])), pa.array(self.ids[np.concatenate([at for at, _ in found])]),
+                                                  pa.array(np.concatenate([scores for _, scores in found]))], ["query_id", "vec_id", "score"])
+
+
 def _true_neighbours(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
     """The best of a batch for each of a few queries, with their vectors."""
     for batch in batches:
@@ -263,19 +295,22 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20) -> Data
     kind = "f4" if all(df.schema["vector"].dataType.simpleString() == "array<float>" for df in (rows, asked)) else "f8"
     graph, ratio = _fitted(rows, asked, count, number, size, longest, k)
     lists, shared = len(graph.points), spark.sparkContext.broadcast(graph)
+    compared = spark.sparkContext.broadcast(FirstRows(_few(rows, count, min(FIRST_ROWS, count // ONE_IN + 1)), size, k))
 
-    def packed(dealt: DataFrame, parts: int) -> DataFrame:
-        return dealt.groupBy("list", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).applyInArrow(_packed, "list int, ids binary, components binary")
+    def packed(dealt: DataFrame, parts: int, more: str = "") -> DataFrame:
+        return dealt.groupBy("list", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).applyInArrow(_packed, f"list int, ids binary, components binary{more}")
 
     schema = "list int, id bigint, components binary"
     stored = rows.mapInArrow(lambda b: _dealt(b, size, kind, lambda x: shared.value.lists_of(levelled(x, longest))), schema)
-    reading = asked.mapInArrow(lambda b: _dealt(b, size, kind, lambda x: shared.value.lists_for(levelled(x, None), ratio)), schema)
+    reading = asked.mapInArrow(lambda b: _dealt(b, size, kind, lambda x: shared.value.lists_for(levelled(x, None), ratio), compared.value.floors), f"{schema}, floor double")
     blocks = packed(stored, count * COPIES // lists // BLOCK_ROWS + 1)
-    chunks = packed(reading, number * min(lists, WIDTH) // lists // CHUNK_QUERIES + 1)
-    met = blocks.join(chunks.select("list", F.col("ids").alias("query_ids"), F.col("components").alias("query_components")), "list")
-    # A vector comes once from each of its lists, with the same rank.
+    chunks = packed(reading, number * min(lists, WIDTH) // lists // CHUNK_QUERIES + 1, ", floors binary")
+    met = blocks.join(chunks.select("list", F.col("ids").alias("query_ids"), F.col("components").alias("query_components"), "floors"), "list")
+    # A vector comes once from each of its lists, and from the first comparison, with the same rank.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = met.mapInArrow(lambda b: _best(b, k, size, kind), "query_id bigint, vec_id bigint, score double").withColumn("rank", rank).where(F.col("rank") <= k)
+    results = "query_id bigint, vec_id bigint, score double"
+    first = asked.mapInArrow(lambda b: compared.value.best(b), results)
+    found = met.mapInArrow(lambda b: _best(b, k, size, kind), results).union(first).withColumn("rank", rank).where(F.col("rank") <= k)
     return found.groupBy("query_id", "rank").agg(F.min("vec_id").alias("vec_id"), F.min("score").alias("score"))
 
 

@@ -59,6 +59,22 @@ def test_odd_and_equal_vectors(spark, monkeypatch):
     assert {q: [(i, s) for _, i, s in v] for q, v in got.items()} == {q: [(i, pytest.approx(s)) for i, s in v] for q, v in want.items()}
 
 
+def test_more_lists_give_no_more_results(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_ROWS", 20)
+    counted, best = spark.sparkContext.accumulator(0), posting_lists._best
+
+    def counting(*args):
+        for batch in best(*args):
+            counted.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(posting_lists, "_best", counting)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(2000, 12)))], "id long, vector array<double>")
+    assert nearest_vectors(table.where("id % 10 = 0"), table, 5).count() == 1000
+    # Each query reads dozens of lists, and each of them has five vectors to give.
+    assert 0 < counted.value < 200 * 5 * 2 * posting_lists.ONE_IN
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id long, vector array<float>")
     assert found(nearest_vectors(table, table.limit(0))) == found(nearest_vectors(table.limit(0), table)) == {}
