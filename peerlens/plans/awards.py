@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.columns import col_of, strip_outer_whitespace
+from peerlens.functions.columns import col_of
 from peerlens.operators.ranking import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_on_keys
 
 
 def comparable_name(name: str | Column) -> Column:
-    """A name in lower case without outer white space and with single spaces inside; NULL if nothing is left."""
-    single = F.regexp_replace(strip_outer_whitespace(col_of(name)), r"(?U)\s+", " ")
-    return F.lower(F.nullif(single, F.lit("")))
+    """A name in lower case without outer white space and with single spaces inside; empty if nothing is left, never NULL."""
+    return F.coalesce(F.lower(F.trim(F.regexp_replace(col_of(name), r"(?U)\s+", " "))), F.lit(""))
 
 
 def resolve_award_winners(stg_awards: DataFrame, stg_seasons: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -29,10 +28,12 @@ def resolve_award_winners(stg_awards: DataFrame, stg_seasons: DataFrame, max_bro
     awards stay.
     """
     awards = stg_awards.select("award_name", "season_year", "winner", comparable_name("winner").alias("_name"))
-    asked = awards.where(F.col("_name").isNotNull()).select("_name", "season_year").distinct()
+    asked = awards.where(F.col("_name") != "").select("_name", "season_year").distinct()
     names = broadcast_if_small(asked.select("_name").distinct(), max_broadcast_rows)
-    players = (stg_seasons.select("player_id", comparable_name("player_name").alias("_name"))
-               .join(names, "_name").distinct())
+    # Comparing names is the dear step, so it runs once for each line: the players found are kept for both joins below,
+    # and a name that is never NULL needs no filter before the join, which would work it out again.
+    players = broadcast_if_small(stg_seasons.select("player_id", comparable_name("player_name").alias("_name"))
+                                 .join(names, "_name").distinct(), max_broadcast_rows)
     seasons = (stg_seasons.select("player_id", "season_year")
                .join(broadcast_if_small(players.select("player_id").distinct(), max_broadcast_rows), "player_id")
                .distinct().withColumn("_played", F.lit(True)))

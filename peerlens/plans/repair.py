@@ -58,7 +58,8 @@ def run_season_repair(raw_season_stats: DataFrame, target_dir: str) -> RepairedS
     root = target_dir.rstrip("/")
     lines = stg_player_season_stats(raw_season_stats.distinct())
     quarantine = write_parquet(lines.where(F.col("season_year").isNull()), f"{root}/quarantine")
-    seasons = write_parquet(mended_seasons(lines.where(F.col("season_year").isNotNull())), f"{root}/seasons")
+    # All seasons of a player go to one file, so that sums by player are nearly done before anything is shuffled.
+    seasons = write_parquet(mended_seasons(lines.where(F.col("season_year").isNotNull())).repartition("player_id"), f"{root}/seasons")
     check_key(seasons, SEASON_KEY)
     return RepairedSeasons(seasons, quarantine)
 

@@ -61,6 +61,29 @@ def test_letter_case_and_outer_spaces_change_no_match(spark, small_dir, change):
     assert outcome(m.stg_award_winners) == outcome(m.stg_award_winners.withColumn("winner", change(F.col("winner"))))
 
 
+def test_names_of_season_lines_are_compared_once(spark, raw, won):
+    compared = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        compared.add(1)
+        return name
+
+    lines = stg_player_season_stats(raw)
+    awards.resolve_award_winners(won, lines.withColumn("player_name", counted("player_name"))).collect()
+    assert compared.value == lines.count()
+
+
+def test_seasons_of_a_player_are_stored_together(spark, tmp_path):
+    lines = spark.createDataFrame([line(p, "Ada One", 20002001 + 10001 * i) for p in range(5) for i in range(10)], RAW_SEASON_STATS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        seasons = repair.run_season_repair(lines, str(tmp_path)).seasons
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert seasons.select("player_id", F.input_file_name()).distinct().count() == 5
+
+
 def test_leaderboard_by_hand(spark, raw, won, tmp_path):
     board = {r.player_id: r for r in repair.run_repaired_leaderboard(raw, won, str(tmp_path / "a")).collect()}
     assert set(board) == {1, 2, 3, 4, 6}
